@@ -158,21 +158,24 @@ def student_t_975(df: Column) -> Column:
     return x + g1 / df + g2 / df ** 2 + g3 / df ** 3 + g4 / df ** 4
 
 
-def _residual_traces(pdf: pd.DataFrame) -> pd.DataFrame:
-    """tr(M) and tr(M M) for M = (I - L)'(I - L), from the rows of one series' L."""
-    xs = np.sort(pdf["x"].unique())
-    index = {v: i for i, v in enumerate(xs)}
-    m = len(xs)
-    big_l = np.zeros((m, m))
-    rows = pdf["x0"].map(index).to_numpy()
-    cols = pdf["x"].map(index).to_numpy()
-    big_l[rows, cols] = pdf["l"].to_numpy()
-    resid = np.eye(m) - big_l
-    gram = resid.T @ resid
-    out = pdf.iloc[:1][[c for c in pdf.columns if c not in ("x0", "x", "l")]].copy()
-    out["trace_m"] = float(np.trace(gram))
-    out["trace_mm"] = float(np.sum(gram * gram))
-    return out
+def _traces_function():
+    """The per-series NumPy step, defined in a closure so tasks receive it by value."""
+
+    def residual_traces(pdf: pd.DataFrame) -> pd.DataFrame:
+        """tr(M) and tr(M M) for M = (I - L)'(I - L), from the rows of one series' L."""
+        xs = np.sort(pdf["x"].unique())
+        index = {v: i for i, v in enumerate(xs)}
+        m = len(xs)
+        big_l = np.zeros((m, m))
+        big_l[pdf["x0"].map(index).to_numpy(), pdf["x"].map(index).to_numpy()] = pdf["l"].to_numpy()
+        resid = np.eye(m) - big_l
+        gram = resid.T @ resid
+        out = pdf.iloc[:1][[c for c in pdf.columns if c not in ("x0", "x", "l")]].copy()
+        out["trace_m"] = float(np.trace(gram))
+        out["trace_mm"] = float(np.sum(gram * gram))
+        return out
+
+    return residual_traces
 
 
 def trend_band(points: DataFrame, settings: DataFrame, series: list[str], targets: DataFrame) -> DataFrame:
@@ -190,11 +193,12 @@ def trend_band(points: DataFrame, settings: DataFrame, series: list[str], target
     rss = fit_in.join(values.withColumnRenamed("x", "x0"), list(series) + ["x0"]) \
         .groupBy(*series, "setting").agg(F.sum(F.pow(F.col("y") - F.col("_fit"), 2)).alias("_rss"))
     key_schema = [f for f in at_inputs.schema.fields if f.name in list(series) + ["setting"]]
+    residual_traces = _traces_function()
     out_schema = T.StructType(key_schema + [T.StructField("trace_m", T.DoubleType()),
                                             T.StructField("trace_mm", T.DoubleType())])
     traces = at_inputs.select(*series, "setting", F.col("x0").cast("double").alias("x0"),
                               F.col("x").cast("double").alias("x"), "l") \
-        .groupBy(*series, "setting").applyInPandas(_residual_traces, out_schema)
+        .groupBy(*series, "setting").applyInPandas(residual_traces, out_schema)
     at_targets = smoother_matrix(points, settings, series, targets)
     fit = at_targets.join(values, list(series) + ["x"]).groupBy(*series, "setting", "x0").agg(
         F.sum(F.col("l") * F.col("y")).alias("fit"), F.sum(F.col("l") * F.col("l")).alias("_ll"))

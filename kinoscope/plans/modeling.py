@@ -223,3 +223,41 @@ def rating_count_effect(spark: SparkSession, folder: str, lam: float = LAMBDA) -
     return banded.groupBy("band").agg(
         F.count_distinct("item_id").alias("n_items"), F.count(F.lit(1)).alias("n_rows"),
         F.avg(F.col("rating") - F.col("pred0")).alias("b_count"))
+
+
+FACTOR_RANK = 8
+FACTOR_ITERATIONS = 10
+FACTOR_REG = 0.1
+FACTOR_SEED = 42
+
+
+def matrix_factorization(spark: SparkSession, folder: str) -> DataFrame:
+    """Latent factors (ALS) of the residual after shrunk item and user effects.
+
+    Fitted on the train side of the 80/20 split and scored on its test side;
+    returns the RMSE of the additive model and of the model plus factors.
+    ALS blocks users and items across the cluster, so neither side needs to
+    fit on one machine.
+    """
+    from pyspark.ml.recommendation import ALS
+
+    from kinoscope.session import ensure_checkpoint_dir
+    ensure_checkpoint_dir(spark)
+    train, test = split_rows(spark, folder)
+    fit = models.fit_chain(train, [BASELINES["regularized"]])
+    resid = models.predict_chain(fit, train).select(
+        F.col("user_id").cast("int").alias("user"), F.col("item_id").cast("int").alias("item"),
+        (F.col("rating") - F.col("pred0")).alias("residual"))
+    als = ALS(rank=FACTOR_RANK, maxIter=FACTOR_ITERATIONS, regParam=FACTOR_REG, userCol="user", itemCol="item",
+              ratingCol="residual", coldStartStrategy="nan", seed=FACTOR_SEED, checkpointInterval=5)
+    model = als.fit(resid)
+    scored = models.predict_chain(fit, test).select(
+        "user_id", "item_id", "rating", F.col("pred0").alias("base_pred"),
+        F.col("user_id").cast("int").alias("user"), F.col("item_id").cast("int").alias("item"))
+    with_factors = model.transform(scored).withColumn(
+        "pred", F.col("base_pred") + F.when(F.isnan("prediction"), F.lit(0.0)).otherwise(F.col("prediction")))
+    additive = rmse_of(with_factors.select("rating", F.col("base_pred").alias("pred"))) \
+        .select(F.lit("regularized").alias("model"), "n", "rmse")
+    factored = rmse_of(with_factors.select("rating", "pred")) \
+        .select(F.lit("regularized_factors").alias("model"), "n", "rmse")
+    return additive.unionByName(factored)

@@ -22,7 +22,7 @@ def tab_delimited(lines: DataFrame) -> DataFrame:
 
 
 def _rating_fields(line: Column) -> Column:
-    return F.transform(F.split(strip_one_cr(line), DELIMITER, -1), lambda f: F.trim(f, " "))
+    return F.transform(F.split(strip_one_cr(line), DELIMITER, -1), lambda f: F.trim(f))
 
 
 def cast_rating_fields(lines: DataFrame) -> DataFrame:

@@ -10,8 +10,8 @@ SECONDS_PER_WEEK = 604800
 # 1970-01-01 is a Thursday; the Sunday after it is day 3 of the epoch.
 FIRST_SUNDAY_DAY = 3
 
-INTEGER_PATTERN = r"^-?[0-9]+$"
-DECIMAL_PATTERN = r"^-?[0-9]+(\.[0-9]+)?$"
+INTEGER_PATTERN = r"^-?[0-9]+\z"
+DECIMAL_PATTERN = r"^-?[0-9]+(\.[0-9]+)?\z"
 # A release year closes the title: whitespace, "(", four ASCII digits, ")".
 RELEASE_YEAR_PATTERN = r"\s\(([0-9]{4})\)\z"
 # The ten valid star values, 0.5 to 5.0 in half steps.
@@ -55,7 +55,9 @@ def week_day_number(ts: Column | str) -> Column:
     Computed in whole seconds: exact half-weeks (Wednesday noon) round up to
     the later Sunday, and the session time zone plays no part.
     """
-    shifted = _c(ts) + F.lit(SECONDS_PER_WEEK // 2)
+    # Sunday k of the epoch starts at FIRST_SUNDAY_DAY days + k weeks; the
+    # nearest one to ts is k = floor((ts - first Sunday + half a week) / week).
+    shifted = _c(ts) + F.lit(SECONDS_PER_WEEK // 2 - FIRST_SUNDAY_DAY * SECONDS_PER_DAY)
     week_start = shifted - F.pmod(shifted, F.lit(SECONDS_PER_WEEK))
     week_index = (week_start / F.lit(SECONDS_PER_WEEK)).cast("bigint")
     return (F.lit(FIRST_SUNDAY_DAY) + F.lit(7) * week_index).cast("int")

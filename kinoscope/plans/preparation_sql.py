@@ -32,7 +32,7 @@ FROM ({CLEAN_RATINGS}) c LEFT JOIN ({CATALOGUE}) m ON c.item_id = m.item_id
 
 def week_expr(ts: str) -> str:
     """Date of the Sunday 00:00 UTC nearest to ``ts`` epoch seconds; Wednesday noon rounds up."""
-    return f"CAST(DATE '1970-01-01' + CAST(3 + 7 * floor(({ts} + 302400) / 604800) AS INTEGER) AS DATE)"
+    return f"CAST(DATE '1970-01-01' + CAST(3 + 7 * floor(({ts} + 43200) / 604800) AS INTEGER) AS DATE)"
 
 
 EPOCH_TO_TIMESTAMP = f"""

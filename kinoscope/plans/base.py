@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinoscope.operators import cleaning, enrich, splits
-from kinoscope.session import checkpoint
+from kinoscope.session import checkpoint, reuse
 from kinoscope.sources import tables
 
 VALIDATION_SHARE = 0.1
@@ -27,7 +27,7 @@ def enriched(spark: SparkSession, folder: str) -> DataFrame:
 
 def stored_enriched(spark: SparkSession, folder: str) -> DataFrame:
     """Enriched clean ratings, written once: every later stage reads this table."""
-    return checkpoint(enriched(spark, folder), "enriched")
+    return reuse(spark, "enriched", folder, lambda: checkpoint(enriched(spark, folder), "enriched"))
 
 
 def holdout(spark: SparkSession, folder: str) -> DataFrame:
@@ -36,8 +36,11 @@ def holdout(spark: SparkSession, folder: str) -> DataFrame:
     Written as a table: the hold-out feeds several joins of its own and every
     later stage, so computing it once keeps plans small and work single.
     """
-    drawn = splits.holdout_with_return(stored_enriched(spark, folder), VALIDATION_SHARE, VALIDATION_SEED)
-    return checkpoint(drawn, "holdout")
+    def build() -> DataFrame:
+        drawn = splits.holdout_with_return(stored_enriched(spark, folder), VALIDATION_SHARE, VALIDATION_SEED)
+        return checkpoint(drawn, "holdout")
+
+    return reuse(spark, "holdout", folder, build)
 
 
 def side(split_df: DataFrame, name: str) -> DataFrame:

@@ -9,7 +9,7 @@ from kinoscope.functions import columns as fn
 from kinoscope.operators import enrich, models, smoothing
 from kinoscope.operators.models import GROUP, Shrink, Smooth
 from kinoscope.plans import base
-from kinoscope.session import checkpoint
+from kinoscope.session import checkpoint, reuse
 
 LAMBDA = 5.0
 WEEK_SPAN, WEEK_DEGREE = 0.5, 1
@@ -27,8 +27,11 @@ BASELINES = {
 
 def split_rows(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     """(train, test) of the 80/20 split of dev, as model input with group column f = 0."""
-    tt = base.train_test(base.dev(spark, folder))
-    narrow = checkpoint(enrich.model_columns(tt, keep=("split",)).withColumn(GROUP, F.lit(0)), "train_test")
+    def build() -> DataFrame:
+        tt = base.train_test(base.dev(spark, folder))
+        return checkpoint(enrich.model_columns(tt, keep=("split",)).withColumn(GROUP, F.lit(0)), "train_test")
+
+    narrow = reuse(spark, "train_test", folder, build)
     train = narrow.where(F.col("split") == "train").drop("split")
     test = narrow.where(F.col("split") == "test").drop("split")
     return train, test

@@ -19,7 +19,7 @@ def clean_ratings(spark: SparkSession, folder: str) -> DataFrame:
     return base.clean(spark, folder)
 
 
-def clean_ratings_report(spark: SparkSession, folder: str) -> DataFrame:
+def cleaning_report(spark: SparkSession, folder: str) -> DataFrame:
     """Rows dropped in cleaning, per reason: null key, null ts, bad rating, superseded."""
     return cleaning.clean_ratings(tables.ratings(spark, folder)).dropped
 

@@ -199,3 +199,17 @@ LEFT JOIN (
   FROM ({HOLDOUT_WITH_RETURN}) GROUP BY split
 ) c ON s.split = c.split
 """
+
+CLEANING_REPORT = f"""
+WITH t AS (
+  SELECT user_id, item_id,
+         CASE WHEN user_id IS NULL OR item_id IS NULL THEN 'null key'
+              WHEN ts IS NULL THEN 'null ts'
+              WHEN rating IS NULL OR rating NOT IN {HALF_STARS} THEN 'bad rating' END AS reason
+  FROM ratings
+)
+SELECT reason, count(*) AS n FROM t WHERE reason IS NOT NULL GROUP BY reason
+UNION ALL
+SELECT 'superseded', (SELECT count(*) FROM t WHERE reason IS NULL)
+                     - (SELECT count(*) FROM (SELECT DISTINCT user_id, item_id FROM t WHERE reason IS NULL))
+"""

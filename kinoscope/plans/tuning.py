@@ -18,7 +18,7 @@ from kinoscope.operators import enrich, models, splits, tuning
 from kinoscope.operators.models import GROUP, Shrink, Smooth
 from kinoscope.plans import base
 from kinoscope.plans import modeling
-from kinoscope.session import checkpoint, fresh_dir
+from kinoscope.session import checkpoint, fresh_dir, reuse
 from kinoscope.sources import tables
 
 # Search spaces of the four tuning stages.
@@ -36,12 +36,21 @@ def _regularized(lam: float) -> list:
 
 
 class Study:
-    """One run of the study over the tables in ``folder``; stages are computed once."""
+    """One run of the study over the tables in ``folder``; stages are computed once.
+
+    ``Study.of`` gives every job of a Spark application the same run per
+    input folder, so the staged search is done once however many jobs use
+    its curves, parameters or final model.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
 
+    @classmethod
+    def of(cls, spark: SparkSession, folder: str) -> "Study":
+        return reuse(spark, "study", folder, lambda: cls(spark, folder))
+
     @cached_property
     def holdout(self) -> DataFrame:
         return base.holdout(self.spark, self.folder)
@@ -172,7 +181,7 @@ class Study:
 
 def cross_validate(spark: SparkSession, folder: str, lam: float = CV_LAMBDA) -> DataFrame:
     """Fold RMSEs of the shrunk item-user model and their plain mean."""
-    study = Study(spark, folder)
+    study = Study.of(spark, folder)
     errors = tuning.fold_errors(study.cv, [_regularized(lam)], base.N_FOLDS)
     folds = spark.createDataFrame([(f,) for f in range(1, base.N_FOLDS + 1)], "fold int")
     per_fold = folds.join(errors.select(F.col(GROUP).alias("fold"), F.col("n").alias("n_scored"), "rmse"),
@@ -184,25 +193,25 @@ def cross_validate(spark: SparkSession, folder: str, lam: float = CV_LAMBDA) ->
 
 
 def tune_lambda(spark: SparkSession, folder: str) -> DataFrame:
-    return Study(spark, folder).lambda_curve
+    return Study.of(spark, folder).lambda_curve
 
 
 def best_candidate(spark: SparkSession, folder: str) -> DataFrame:
-    curve = Study(spark, folder).lambda_curve
+    curve = Study.of(spark, folder).lambda_curve
     return curve.where(F.col("rmse").isNotNull()).orderBy("rmse", "grid_idx").limit(1) \
         .select("grid_idx", "lambda", "rmse")
 
 
 def tune_week_smoother(spark: SparkSession, folder: str) -> DataFrame:
-    return Study(spark, folder).week_curve
+    return Study.of(spark, folder).week_curve
 
 
 def tune_year_smoother(spark: SparkSession, folder: str) -> DataFrame:
-    return Study(spark, folder).year_curve
+    return Study.of(spark, folder).year_curve
 
 
 def retune_lambda(spark: SparkSession, folder: str) -> DataFrame:
-    return Study(spark, folder).final_lambda_curve
+    return Study.of(spark, folder).final_lambda_curve
 
 
 def _write_model(study: Study, out_dir: str) -> None:
@@ -216,19 +225,19 @@ def _write_model(study: Study, out_dir: str) -> None:
 def fit_final_model(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Tunes, refits the full model on dev, and writes it with the parameters used."""
     out_dir = out_dir or fresh_dir(spark, "final_model")
-    study = Study(spark, folder)
+    study = Study.of(spark, folder)
     _write_model(study, out_dir)
     return spark.read.parquet(f"{out_dir}/model")
 
 
 def attach_effects(spark: SparkSession, folder: str) -> DataFrame:
-    study = Study(spark, folder)
+    study = Study.of(spark, folder)
     rows = enrich.model_columns(base.side(study.holdout, "validation"))
     return study.attach(rows).select("user_id", "item_id", "b_week", "b_year", "b_item", "b_user")
 
 
 def predict_ratings(spark: SparkSession, folder: str) -> DataFrame:
-    study = Study(spark, folder)
+    study = Study.of(spark, folder)
     rows = enrich.model_columns(base.side(study.holdout, "validation"))
     return study.predict(rows).select("user_id", "item_id", "rating", "pred")
 
@@ -236,7 +245,7 @@ def predict_ratings(spark: SparkSession, folder: str) -> DataFrame:
 def final_evaluation(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Scores validation once, after all tuning, and writes the predictions."""
     out_dir = out_dir or fresh_dir(spark, "final_evaluation")
-    study = Study(spark, folder)
+    study = Study.of(spark, folder)
     study.validation_predictions.write.parquet(f"{out_dir}/predictions")
     return study.final_evaluation()
 
@@ -247,7 +256,7 @@ def model_leaderboard(spark: SparkSession, folder: str, out_dir: str | None = No
     Writes the leaderboard, every tuning curve and the final model.
     """
     out_dir = out_dir or fresh_dir(spark, "leaderboard")
-    study = Study(spark, folder)
+    study = Study.of(spark, folder)
     baselines = modeling.baseline_errors(spark, folder, ("mean", "item", "item_user"))
     rows = [(1, "mean"), (2, "item"), (3, "item_user")]
     steps = spark.createDataFrame(rows, "step int, method string")
@@ -289,7 +298,7 @@ def top_n_recommendations(spark: SparkSession, folder: str, n: int = TOP_N,
     ratings, never with users times items.
     """
     out_dir = out_dir or fresh_dir(spark, "recommendations")
-    study = Study(spark, folder)
+    study = Study.of(spark, folder)
     items = enrich.catalogue(tables.movies(spark, folder)).select("item_id", fn.release_year("title").alias("year"))
     items = items.join(study.effects_of("item", "item_id", "b_item"), "item_id") \
         .join(study.effects_of("year", "year", "b_year").withColumn("year", F.col("year").cast("int")), "year")

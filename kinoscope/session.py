@@ -8,9 +8,13 @@ SQL warehouse, which a cluster also configures as shared storage.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+T = TypeVar("T")
+
 OUTPUT_DIR_CONF = "kinoscope.output.dir"
 BROADCAST_BYTES_CONF = "kinoscope.broadcast.maxBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
@@ -95,3 +99,21 @@ def checkpoint(df: DataFrame, name: str = "stage") -> DataFrame:
     path = f"{shared_root(spark)}/stages/{name}-{uuid.uuid4().hex}"
     df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
+
+
+_REUSED: dict[tuple, object] = {}
+
+
+def reuse(spark: SparkSession, name: str, source: str, build: Callable[[], T]) -> T:
+    """The result of ``build()`` for input ``source``, built once per Spark application.
+
+    Stages of the study (the hold-out, the train/test split, the tuning
+    search) are written tables; jobs of the same application that need the
+    same stage of the same input read the stored result instead of
+    recomputing it. Inputs are treated as immutable for the application's
+    lifetime.
+    """
+    key = (spark.sparkContext.applicationId, name, source)
+    if key not in _REUSED:
+        _REUSED[key] = build()
+    return _REUSED[key]

@@ -57,15 +57,16 @@ def _kernel_coefficients(degree: Column) -> tuple[Column, Column, Column]:
     return c0, c1, c2
 
 
-def local_weights(points: DataFrame, settings: DataFrame, series: list[str],
+def local_weights(points: DataFrame, bands: DataFrame, series: list[str],
                   targets: DataFrame | None = None) -> DataFrame:
-    """Tricube weights of every point near every target, per setting.
-
-    points:   series + [x]         (distinct x values of each series)
-    settings: series + [setting, span, degree]
-    targets:  series + [x0]        (defaults to the points themselves)
-    Returns series + [setting, degree, x0, x, u, w] for points with w > 0, and
-    one row with null x for targets whose neighbourhood is empty.
+    """Tricube weights of every point near every target, per span.
+
+    points:  series + [x]         (distinct x values of each series)
+    bands:   series + [span]      (the spans wanted for each series)
+    targets: series + [x0]        (defaults to the points themselves)
+    Returns series + [span, x0, x, u, w] for points with w > 0, and one row
+    with null x for targets whose neighbourhood is empty. Weights depend on
+    the span alone, so every degree and curve of a span shares them.
     """
     xs = points.select(*series, "x").distinct()
     m = xs.groupBy(*series).agg(F.count(F.lit(1)).alias("_m"))
@@ -73,25 +74,23 @@ def local_weights(points: DataFrame, settings: DataFrame, series: list[str],
     pairs = goals.join(xs, list(series)).withColumn("_d", F.abs(F.col("x") - F.col("x0")))
     by_target = Window.partitionBy(*series, "x0").orderBy("_d", "x")
     ranked = pairs.withColumn("_r", F.row_number().over(by_target))
-    q = settings.join(m, list(series)).select(
-        *series, "setting", "span", "degree",
+    q = bands.select(*series, "span").distinct().join(m, list(series)).select(
+        *series, "span",
         F.least(F.col("_m"), F.floor(F.col("_m") * F.col("span") + F.lit(1e-5))).cast("bigint").alias("_q"))
     kth = ranked.select(*series, "x0", F.col("_r").alias("_q"), F.col("_d").alias("_hq"))
     bandwidth = q.join(kth, list(series) + ["_q"], "inner").select(
-        *series, "setting", "degree", "x0",
-        (F.col("_hq") * F.sqrt(F.greatest(F.lit(1.0), F.col("span")))).alias("_h"))
+        *series, "span", "x0", (F.col("_hq") * F.sqrt(F.greatest(F.lit(1.0), F.col("span")))).alias("_h"))
     near = bandwidth.join(pairs, list(series) + ["x0"], "inner").where(F.col("_d") < F.col("_h"))
     u = (F.col("x") - F.col("x0")) / F.col("_h")
-    weighted = near.select(*series, "setting", "degree", "x0", "x", u.alias("u")) \
+    weighted = near.select(*series, "span", "x0", "x", u.alias("u")) \
         .withColumn("w", F.pow(1 - F.pow(F.abs(F.col("u")), 3), 3)).where(F.col("w") > 0)
     # Targets with no positive weight still get a (null) row, so callers see them.
-    every = settings.select(*series, "setting", "degree").join(goals, list(series))
-    empty = every.join(weighted.select(*series, "setting", "x0").distinct(), list(series) + ["setting", "x0"],
+    every = q.select(*series, "span").join(goals, list(series))
+    empty = every.join(weighted.select(*series, "span", "x0").distinct(), list(series) + ["span", "x0"],
                        "left_anti")
     return weighted.unionByName(
-        empty.select(*series, "setting", "degree", "x0", F.lit(None).cast("double").alias("x"),
-                     F.lit(None).cast("double").alias("u"), F.lit(None).cast("double").alias("w")),
-        allowMissingColumns=False)
+        empty.select(*series, "span", "x0", F.lit(None).cast("double").alias("x"),
+                     F.lit(None).cast("double").alias("u"), F.lit(None).cast("double").alias("w")))
 
 
 def loess(points: DataFrame, settings: DataFrame, series: list[str],
@@ -104,22 +103,27 @@ def loess(points: DataFrame, settings: DataFrame, series: list[str],
     targets:  series + [x0], default every x of the series
     Returns series + [setting, x0, fitted, n_pos]; fitted is null when fewer
     than degree + 1 points weigh anything or the system is singular.
+
+    Weighted moments are summed once per (span, curve); the degrees of a span
+    differ only in the closed-form solve.
     """
-    curves = settings.select(*series, "setting", "curve")
-    weights = local_weights(points.select(*series, "x"), settings.drop("curve"), series, targets)
-    weights = weights.join(curves, list(series) + ["setting"])
+    weights = local_weights(points.select(*series, "x"), settings.select(*series, "span"), series, targets)
+    curves = settings.select(*series, "span", "curve").distinct()
+    weights = weights.join(curves, list(series) + ["span"])
     joined = weights.join(points.select(*series, "curve", "x", "y"), list(series) + ["curve", "x"], "left")
     w = F.col("w")
     u = F.col("u")
-    moments = joined.groupBy(*series, "setting", "degree", "x0").agg(
+    moments = joined.groupBy(*series, "span", "curve", "x0").agg(
         *[F.sum(w * F.pow(u, k)).alias(f"_S{k}") for k in range(5)],
         *[F.sum(w * F.pow(u, k) * F.col("y")).alias(f"_T{k}") for k in range(3)],
         F.count(w).alias("n_pos"),
     )
+    solved = settings.select(*series, "setting", "curve", "span", "degree") \
+        .join(moments, list(series) + ["span", "curve"])
     num, den = _moments_fit(F.col("degree"))
     fitted = F.when(F.col("n_pos") >= F.col("degree") + 1, F.try_divide(num, den))
     fitted = F.when(F.isnan(fitted), F.lit(None).cast("double")).otherwise(fitted)
-    return moments.select(*series, "setting", "x0", fitted.alias("fitted"), "n_pos")
+    return solved.select(*series, "setting", "x0", fitted.alias("fitted"), "n_pos")
 
 
 def smoother_matrix(points: DataFrame, settings: DataFrame, series: list[str],
@@ -128,7 +132,9 @@ def smoother_matrix(points: DataFrame, settings: DataFrame, series: list[str],
 
     settings: series + [setting, span, degree]. Returns series + [setting, x0, x, l].
     """
-    weights = local_weights(points.select(*series, "x"), settings, series, targets).where(F.col("w").isNotNull())
+    weights = local_weights(points.select(*series, "x"), settings.select(*series, "span"), series, targets) \
+        .where(F.col("w").isNotNull())
+    weights = weights.join(settings.select(*series, "setting", "span", "degree"), list(series) + ["span"])
     w = F.col("w")
     u = F.col("u")
     moments = weights.groupBy(*series, "setting", "x0").agg(

@@ -26,14 +26,10 @@ def overall(ratings: DataFrame) -> DataFrame:
     return ratings.agg(F.count(F.lit(1)).alias("n"), F.avg("rating").alias("mu"))
 
 
-def with_overall_mean(grouped: DataFrame, ratings: DataFrame) -> DataFrame:
-    mu = ratings.agg(F.avg("rating").alias("mu"))
-    return grouped.crossJoin(F.broadcast(mu))
-
-
 def rating_distribution(ratings: DataFrame) -> DataFrame:
+    """Rows per rating value and their share; the total comes from the counts, not a second pass."""
     counts = ratings.groupBy("rating").agg(F.count(F.lit(1)).alias("n"))
-    total = ratings.agg(F.count(F.lit(1)).alias("_total"))
+    total = counts.agg(F.sum("n").alias("_total"))   # one row
     return counts.crossJoin(F.broadcast(total)).select(
         "rating", "n", (F.col("n") / F.col("_total")).alias("share"))
 
@@ -77,10 +73,16 @@ def mean_histograms(ratings: DataFrame) -> DataFrame:
 
 
 def series_mean(ratings: DataFrame, key: str) -> DataFrame:
-    """(key, n, mean_rating, mu): the chart data of a time or release-year effect."""
-    grouped = ratings.where(F.col(key).isNotNull()).groupBy(key).agg(
-        F.count(F.lit(1)).alias("n"), F.avg("rating").alias("mean_rating"))
-    return with_overall_mean(grouped, ratings)
+    """(key, n, mean_rating, mu): the chart data of a time or release-year effect.
+
+    Rows with a null key are left out of the groups but not of mu. mu is
+    summed from the per-key sums, so the ratings are read once; both uses
+    of the grouped aggregate share its shuffle.
+    """
+    grouped = ratings.groupBy(key).agg(F.count(F.lit(1)).alias("n"), F.sum("rating").alias("_sum"))
+    mu = grouped.agg((F.sum("_sum") / F.sum("n")).alias("mu"))   # one row
+    return grouped.where(F.col(key).isNotNull()).crossJoin(F.broadcast(mu)).select(
+        key, "n", (F.col("_sum") / F.col("n")).alias("mean_rating"), "mu")
 
 
 def series_count(ratings: DataFrame, key: str) -> DataFrame:
@@ -98,8 +100,9 @@ def top_by_count(enriched: DataFrame, k: int = 20) -> DataFrame:
 
 def residuals(ratings: DataFrame) -> DataFrame:
     """Residual of each rating after its item mean, and its distance from the global mean."""
-    item_mean = ratings.groupBy("item_id").agg(F.avg("rating").alias("_item_mean"))
-    mu = ratings.agg(F.avg("rating").alias("_mu"))
+    per_item = ratings.groupBy("item_id").agg(F.count(F.lit(1)).alias("_n"), F.sum("rating").alias("_sum"))
+    item_mean = per_item.select("item_id", (F.col("_sum") / F.col("_n")).alias("_item_mean"))
+    mu = per_item.agg((F.sum("_sum") / F.sum("_n")).alias("_mu"))   # one row, from the item sums
     joined = lookup_join(ratings, item_mean, "item_id", "inner").crossJoin(F.broadcast(mu))
     residual = F.col("rating") - F.col("_item_mean")
     return joined.select("user_id", "item_id", residual.alias("residual"),

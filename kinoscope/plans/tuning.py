@@ -302,14 +302,19 @@ def top_n_recommendations(spark: SparkSession, folder: str, n: int = TOP_N,
     items = enrich.catalogue(tables.movies(spark, folder)).select("item_id", fn.release_year("title").alias("year"))
     items = items.join(study.effects_of("item", "item_id", "b_item"), "item_id") \
         .join(study.effects_of("year", "year", "b_year").withColumn("year", F.col("year").cast("int")), "year")
-    ranked = items.select("item_id", (F.col("b_item") + F.col("b_year")).alias("item_score"))
-    ranked = checkpoint(ranked.withColumn("pos", F.row_number().over(
-        _global_order())).select("pos", "item_id", "item_score"), "item_order")
+    scores = checkpoint(items.select("item_id", (F.col("b_item") + F.col("b_year")).alias("item_score")),
+                        "item_scores")
+    rated = study.dev.select("user_id", "item_id").join(scores.select("item_id"), "item_id")
+    per_user = checkpoint(rated.groupBy("user_id").agg(F.count(F.lit(1)).alias("_r")), "rated_candidates")
+    # No user reaches past position n + (most rated candidates of one user), so only
+    # that many items are ordered: a distributed top-k, then positions within it.
+    depth = n + int(per_user.agg(F.coalesce(F.max("_r"), F.lit(0))).first()[0])
+    top = scores.orderBy(F.col("item_score").desc(), F.col("item_id").asc()).limit(depth)
+    ranked = checkpoint(top.withColumn("pos", F.row_number().over(_global_order()))
+                        .select("pos", "item_id", "item_score"), "item_order")
     n_items = ranked.count()
     latest_week = study.effects_of("week", "week_day", "b_week").orderBy(F.col("week_day").desc()).limit(1)
     users = study.effects_of("user", "user_id", "b_user")
-    rated = study.dev.select("user_id", "item_id").join(ranked.select("item_id"), "item_id")
-    per_user = rated.groupBy("user_id").agg(F.count(F.lit(1)).alias("_r"))
     need = users.join(per_user, "user_id", "left").select(
         "user_id", "b_user", F.least(F.lit(n) + F.coalesce("_r", F.lit(0)), F.lit(n_items)).alias("_need"))
     slots = need.where(F.col("_need") > 0).select("user_id", "b_user",
@@ -326,5 +331,6 @@ def top_n_recommendations(spark: SparkSession, folder: str, n: int = TOP_N,
 
 
 def _global_order():
+    """Order of the top items; used only over the bounded top-k."""
     from pyspark.sql import Window
     return Window.orderBy(F.col("item_score").desc(), F.col("item_id").asc())

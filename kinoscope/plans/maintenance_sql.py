@@ -5,8 +5,9 @@ Each constant states, over the tables ``ratings``, ``movies`` and
 returns.
 """
 
-from kinoscope.plans.ingest_sql import ACCEPTED_RATING_LINES
-from kinoscope.plans.preparation_sql import CLEAN_RATINGS
+from kinoscope.plans.ingest_sql import ACCEPTED_RATING_LINES, release_year_expr
+from kinoscope.plans.preparation_sql import CATALOGUE, CLEAN_RATINGS, week_expr
+from kinoscope.plans.tuning_sql import FINAL_EFFECTS
 
 LAMBDA = 5.0
 
@@ -36,3 +37,18 @@ SELECT 'item' AS kind, item_id AS id, n, b_item AS effect FROM bi
 UNION ALL
 SELECT 'user', user_id, n, b_user FROM bu
 """
+
+# Each accepted line scored by the final model of the staged search.
+SCORE_NEW_RATINGS = f"""
+{FINAL_EFFECTS},
+     lines AS (
+       SELECT a.batch, a.user_id, a.item_id, a.rating,
+              CAST({week_expr("a.ts")} - DATE '1970-01-01' AS INTEGER) AS week, {release_year_expr("c.title")} AS year
+       FROM ({ACCEPTED_RATING_LINES}) a LEFT JOIN ({CATALOGUE}) c ON c.item_id = a.item_id
+     ),
+     p AS (SELECT l.batch, l.rating, mu + b_week + b_year + b_item + b_user AS pred
+           FROM lines l CROSS JOIN mu LEFT JOIN bw ON bw.week = l.week LEFT JOIN byr ON byr.year = l.year
+           LEFT JOIN bi ON bi.item_id = l.item_id LEFT JOIN bu ON bu.user_id = l.user_id)
+SELECT batch, count(*) AS n_lines, count(pred) AS n_scored, sqrt(avg(pow(rating - pred, 2))) AS rmse
+FROM p GROUP BY batch
+"""

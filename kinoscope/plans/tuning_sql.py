@@ -1,12 +1,14 @@
-"""Reference SQL (DuckDB dialect) for cross-validation of the shrunk item-user model.
+"""Reference SQL (DuckDB dialect) for cross-validation, the staged search and the final model.
 
 Each fold's model is fitted on the development rows of the other four
 folds, mu included, and scores the fold's covered rows; the cross-validated
-error is the plain mean of the five fold RMSEs.
+error is the plain mean of the five fold RMSEs. The four search stages,
+the final fit and its uses are one chain of materialized steps.
 """
 
 from kinoscope.plans.ingest_sql import release_year_expr
-from kinoscope.plans.preparation_sql import COVERED_FOLDS, DEV, DEV_FOLDS, PREPARE_FEATURES, VALIDATION, week_expr
+from kinoscope.plans.preparation_sql import (CATALOGUE, COVERED_FOLDS, DEV, DEV_FOLDS, PREPARE_FEATURES, VALIDATION,
+                                             week_expr)
 
 CV_LAMBDA = 5.0
 
@@ -203,48 +205,52 @@ FROM c
 """
 
 
-BEST_LAMBDA = f"SELECT \"lambda\" AS lam FROM ({BEST_CANDIDATE})"
-
-# Week spans 0.1 to 1.0 by 0.1, then 2, 5 and 10; span fastest within degree 1, then degree 2.
-WEEK_GRID = f"""
-SELECT CAST(row_number() OVER (ORDER BY d, s) AS INTEGER) AS c, (SELECT lam FROM ({BEST_LAMBDA})) AS lam,
+# The staged search as one chain of materialized steps, so each stage runs once.
+WEEK_GRID = """
+SELECT CAST(row_number() OVER (ORDER BY d, s) AS INTEGER) AS c, (SELECT lam FROM best_lambda) AS lam,
        CAST(s AS DOUBLE) AS wspan, CAST(d AS INTEGER) AS wdeg, 0.0 AS yspan, 0 AS ydeg
 FROM (SELECT unnest([0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9, 1.0, 2.0, 5.0, 10.0]) AS s) spans,
      (SELECT unnest([1, 2]) AS d) degrees
 """
 
-TUNE_WEEK_SMOOTHER = curve(WEEK_GRID, "CAST(c AS INTEGER) AS grid_idx, wspan AS span, wdeg AS degree", False)
-
-BEST_WEEK = f"SELECT span AS wspan, degree AS wdeg FROM ({TUNE_WEEK_SMOOTHER}) WHERE is_best"
-
-# Year spans 0.1 to 0.9 by 0.1; span fastest within degree 1, then degree 2.
-YEAR_GRID = f"""
-SELECT CAST(row_number() OVER (ORDER BY d, s) AS INTEGER) AS c, (SELECT lam FROM ({BEST_LAMBDA})) AS lam,
+YEAR_GRID = """
+SELECT CAST(row_number() OVER (ORDER BY d, s) AS INTEGER) AS c, (SELECT lam FROM best_lambda) AS lam,
        w.wspan, w.wdeg, CAST(s AS DOUBLE) AS yspan, CAST(d AS INTEGER) AS ydeg
 FROM (SELECT unnest([0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9]) AS s) spans,
-     (SELECT unnest([1, 2]) AS d) degrees, ({BEST_WEEK}) w
+     (SELECT unnest([1, 2]) AS d) degrees, best_week w
 """
 
-TUNE_YEAR_SMOOTHER = curve(YEAR_GRID, "CAST(c AS INTEGER) AS grid_idx, yspan AS span, ydeg AS degree", True)
-
-BEST_YEAR = f"SELECT span AS yspan, degree AS ydeg FROM ({TUNE_YEAR_SMOOTHER}) WHERE is_best"
-
-# Lambda from 4.0 to 6.0 by 0.1 with both smoothers fixed.
-FINAL_LAMBDA_GRID = f"""
+FINAL_LAMBDA_GRID = """
 SELECT CAST(i AS INTEGER) AS c, (39 + i) / 10 AS lam, w.wspan, w.wdeg, y.yspan, y.ydeg
-FROM range(1, 22) t(i), ({BEST_WEEK}) w, ({BEST_YEAR}) y
+FROM range(1, 22) t(i), best_week w, best_year y
 """
 
-RETUNE_LAMBDA = curve(FINAL_LAMBDA_GRID, 'CAST(c AS INTEGER) AS grid_idx, lam AS "lambda"', True)
+STAGES = [
+    ("best_lambda", f'SELECT "lambda" AS lam FROM ({BEST_CANDIDATE})'),
+    ("week_curve", curve(WEEK_GRID, "CAST(c AS INTEGER) AS grid_idx, wspan AS span, wdeg AS degree", False)),
+    ("best_week", "SELECT span AS wspan, degree AS wdeg FROM week_curve WHERE is_best"),
+    ("year_curve", curve(YEAR_GRID, "CAST(c AS INTEGER) AS grid_idx, yspan AS span, ydeg AS degree", True)),
+    ("best_year", "SELECT span AS yspan, degree AS ydeg FROM year_curve WHERE is_best"),
+    ("lambda_curve", curve(FINAL_LAMBDA_GRID, 'CAST(c AS INTEGER) AS grid_idx, lam AS "lambda"', True)),
+    ("prm", """SELECT r.lam, w.wspan, w.wdeg, y.yspan, y.ydeg
+               FROM (SELECT "lambda" AS lam FROM lambda_curve WHERE is_best) r, best_week w, best_year y"""),
+]
 
-FINAL_PARAMS = f"""
-SELECT r.lam, w.wspan, w.wdeg, y.yspan, y.ydeg
-FROM (SELECT "lambda" AS lam FROM ({RETUNE_LAMBDA}) WHERE is_best) r, ({BEST_WEEK}) w, ({BEST_YEAR}) y
-"""
+
+def stages_until(last: str) -> str:
+    """A WITH list of the staged search up to and including ``last``."""
+    names = [n for n, _ in STAGES]
+    chosen = STAGES[: names.index(last) + 1]
+    return "WITH " + ",\n     ".join(f"{n} AS MATERIALIZED ({q})" for n, q in chosen)
+
+
+TUNE_WEEK_SMOOTHER = f"{stages_until('week_curve')}\nSELECT * FROM week_curve"
+TUNE_YEAR_SMOOTHER = f"{stages_until('year_curve')}\nSELECT * FROM year_curve"
+RETUNE_LAMBDA = f"{stages_until('lambda_curve')}\nSELECT * FROM lambda_curve"
 
 # The full chain refitted on every dev row with a release year.
 FINAL_EFFECTS = f"""
-WITH prm AS ({FINAL_PARAMS}),
+{stages_until('prm')},
      r AS (SELECT user_id, item_id, rating, CAST(week - DATE '1970-01-01' AS INTEGER) AS week, year
            FROM ({DERIVE_DEV}) WHERE year IS NOT NULL),
      mu AS (SELECT avg(rating) AS mu FROM r),
@@ -301,3 +307,19 @@ SELECT count(*) AS n_validation, count(pred) AS n_scored,
        CASE WHEN count(pred) = count(*) THEN sqrt(avg(pow(rating - pred, 2))) END AS rmse
 FROM p
 """
+
+TOP_N_RECOMMENDATIONS = f"""
+{FINAL_EFFECTS},
+     items AS (SELECT c.item_id, b_item + b_year AS item_score
+               FROM ({CATALOGUE}) c JOIN bi ON bi.item_id = c.item_id
+               JOIN byr ON byr.year = {release_year_expr("c.title")}),
+     latest AS (SELECT b_week FROM bw ORDER BY week DESC LIMIT 1),
+     rated AS (SELECT DISTINCT user_id, item_id FROM ({DEV})),
+     scored AS (
+       SELECT bu.user_id, items.item_id, mu + latest.b_week + item_score + b_user AS score
+       FROM bu CROSS JOIN items CROSS JOIN mu CROSS JOIN latest
+       WHERE NOT EXISTS (SELECT 1 FROM rated WHERE rated.user_id = bu.user_id AND rated.item_id = items.item_id)
+     ),
+     ranked AS (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY score DESC, item_id) AS rank FROM scored)
+SELECT user_id, CAST(rank AS INTEGER) AS rank, item_id, score FROM ranked WHERE rank <= 10
+"""

@@ -71,6 +71,17 @@ def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
+def write_by_batch(df: DataFrame, path: str) -> None:
+    """Overwrites the batch partitions present in ``df`` under ``path``, leaving the others.
+
+    Rows are rebalanced by batch first, so each batch is written by one
+    task (or, for a large batch, by as many as adaptive execution splits
+    it into) instead of every task writing a small file for every batch.
+    """
+    df.hint("rebalance", "batch").write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+        .partitionBy("batch").parquet(path)
+
+
 def ingest_rating_batches(spark: SparkSession, raw: DataFrame, out_dir: str,
                           max_batches: int | None = None) -> DataFrame:
     """Runs the daily job over the pending batches of ``raw`` (in batch order).
@@ -97,14 +108,11 @@ def ingest_rating_batches(spark: SparkSession, raw: DataFrame, out_dir: str,
     outcome = checked.where(F.col("reason").isNotNull()).withColumn("is_first", F.lit(False)) \
         .unionByName(marked.withColumn("reason", F.when(~F.col("is_first"), F.lit("duplicate"))))
     outcome = outcome.persist()
-    writer = {"partitionOverwriteMode": "dynamic"}
-    outcome.where(F.col("is_first")).select(*ACCEPTED_COLUMNS, "text_key") \
-        .write.mode("overwrite").options(**writer).partitionBy("batch").parquet(f"{out_dir}/accepted")
-    outcome.where(F.col("reason").isNotNull()).select("line_id", "batch", "reason") \
-        .write.mode("overwrite").options(**writer).partitionBy("batch").parquet(f"{out_dir}/quarantine")
-    outcome.groupBy("batch", F.coalesce("reason", F.lit("accepted")).alias("outcome")) \
-        .agg(F.count(F.lit(1)).alias("n")) \
-        .write.mode("overwrite").options(**writer).partitionBy("batch").parquet(f"{out_dir}/counts")
+    write_by_batch(outcome.where(F.col("is_first")).select(*ACCEPTED_COLUMNS, "text_key"), f"{out_dir}/accepted")
+    write_by_batch(outcome.where(F.col("reason").isNotNull()).select("line_id", "batch", "reason"),
+                   f"{out_dir}/quarantine")
+    write_by_batch(outcome.groupBy("batch", F.coalesce("reason", F.lit("accepted")).alias("outcome"))
+                   .agg(F.count(F.lit(1)).alias("n")), f"{out_dir}/counts")
     outcome.select("batch").distinct().write.mode("append").parquet(f"{out_dir}/progress")
     outcome.unpersist()
     return spark.read.parquet(f"{out_dir}/accepted").select(*ACCEPTED_COLUMNS)

@@ -71,7 +71,12 @@ def local_weights(points: DataFrame, bands: DataFrame, series: list[str],
     xs = points.select(*series, "x").distinct()
     m = xs.groupBy(*series).agg(F.count(F.lit(1)).alias("_m"))
     goals = (targets if targets is not None else xs.withColumnRenamed("x", "x0")).select(*series, "x0").distinct()
-    pairs = goals.join(xs, list(series)).withColumn("_d", F.abs(F.col("x") - F.col("x0")))
+    # Few bytes in, many rows out: an explicit partitioning by target keeps adaptive
+    # execution from folding this CPU-bound work into one or two tasks. The window,
+    # the bandwidth join and the moment sums all reuse it.
+    partitions = int(points.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    pairs = goals.join(xs, list(series)).withColumn("_d", F.abs(F.col("x") - F.col("x0"))) \
+        .repartition(partitions, *series, "x0")
     by_target = Window.partitionBy(*series, "x0").orderBy("_d", "x")
     ranked = pairs.withColumn("_r", F.row_number().over(by_target))
     q = bands.select(*series, "span").distinct().join(m, list(series)).select(
@@ -93,6 +98,27 @@ def local_weights(points: DataFrame, bands: DataFrame, series: list[str],
                      F.lit(None).cast("double").alias("u"), F.lit(None).cast("double").alias("w")))
 
 
+def bandwidths(xs: DataFrame, bands: DataFrame, series: list[str], goals: DataFrame) -> DataFrame:
+    """series + [span, x0, _h]: the neighbourhood radius of every target, per span.
+
+    The radius is the q-th smallest |x - x0| times sqrt(max(1, span)); a
+    target with radius 0 (or q = 0) has no positively weighted point.
+    """
+    partitions = int(xs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    m = xs.groupBy(*series).agg(F.count(F.lit(1)).alias("_m"))
+    # Few bytes in, many rows out: an explicit partitioning by target keeps adaptive
+    # execution from folding this CPU-bound ranking into one or two tasks.
+    pairs = goals.join(xs, list(series)).withColumn("_d", F.abs(F.col("x") - F.col("x0"))) \
+        .repartition(partitions, *series, "x0")
+    ranked = pairs.withColumn("_r", F.row_number().over(Window.partitionBy(*series, "x0").orderBy("_d", "x")))
+    q = bands.select(*series, "span").distinct().join(m, list(series)).select(
+        *series, "span",
+        F.least(F.col("_m"), F.floor(F.col("_m") * F.col("span") + F.lit(1e-5))).cast("bigint").alias("_q"))
+    kth = ranked.select(*series, "x0", F.col("_r").alias("_q"), F.col("_d").alias("_hq"))
+    return q.join(kth, list(series) + ["_q"], "inner").select(
+        *series, "span", "x0", (F.col("_hq") * F.sqrt(F.greatest(F.lit(1.0), F.col("span")))).alias("_h"))
+
+
 def loess(points: DataFrame, settings: DataFrame, series: list[str],
           targets: DataFrame | None = None) -> DataFrame:
     """Fitted values of many series and settings at once.
@@ -105,25 +131,39 @@ def loess(points: DataFrame, settings: DataFrame, series: list[str],
     than degree + 1 points weigh anything or the system is singular.
 
     Weighted moments are summed once per (span, curve); the degrees of a span
-    differ only in the closed-form solve.
+    differ only in the closed-form solve. The (target, point) pairs carry y and
+    are partitioned by (series, target, curve), so the neighbourhood join and
+    the moment sums run where the pairs already are, without another shuffle
+    of the largest intermediate.
     """
-    weights = local_weights(points.select(*series, "x"), settings.select(*series, "span"), series, targets)
+    partitions = int(points.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    xs = points.select(*series, "x").distinct()
+    goals = (targets if targets is not None else xs.withColumnRenamed("x", "x0")).select(*series, "x0").distinct()
+    radius = bandwidths(xs, settings.select(*series, "span"), series, goals).where(F.col("_h") > 0)
     curves = settings.select(*series, "span", "curve").distinct()
-    weights = weights.join(curves, list(series) + ["span"])
-    joined = weights.join(points.select(*series, "curve", "x", "y"), list(series) + ["curve", "x"], "left")
+    reach = radius.join(curves, list(series) + ["span"])
+    pairs = goals.join(points.select(*series, "curve", "x", "y"), list(series)) \
+        .withColumn("_d", F.abs(F.col("x") - F.col("x0"))) \
+        .repartition(partitions, *series, "x0", "curve")
+    near = pairs.join(reach, list(series) + ["x0", "curve"]).where(F.col("_d") < F.col("_h"))
+    u = ((F.col("x") - F.col("x0")) / F.col("_h")).alias("u")
+    weighted = near.select(*series, "span", "curve", "x0", "y", u) \
+        .withColumn("w", F.pow(1 - F.pow(F.abs(F.col("u")), 3), 3)).where(F.col("w") > 0)
     w = F.col("w")
     u = F.col("u")
-    moments = joined.groupBy(*series, "span", "curve", "x0").agg(
+    moments = weighted.groupBy(*series, "span", "curve", "x0").agg(
         *[F.sum(w * F.pow(u, k)).alias(f"_S{k}") for k in range(5)],
         *[F.sum(w * F.pow(u, k) * F.col("y")).alias(f"_T{k}") for k in range(3)],
         F.count(w).alias("n_pos"),
     )
-    solved = settings.select(*series, "setting", "curve", "span", "degree") \
-        .join(moments, list(series) + ["span", "curve"])
+    # Every setting and target gets a row; an empty neighbourhood leaves its moments null.
+    solved = settings.select(*series, "setting", "curve", "span", "degree").join(goals, list(series)) \
+        .join(moments, list(series) + ["span", "curve", "x0"], "left")
     num, den = _moments_fit(F.col("degree"))
     fitted = F.when(F.col("n_pos") >= F.col("degree") + 1, F.try_divide(num, den))
     fitted = F.when(F.isnan(fitted), F.lit(None).cast("double")).otherwise(fitted)
-    return solved.select(*series, "setting", "x0", fitted.alias("fitted"), "n_pos")
+    return solved.select(*series, "setting", "x0", fitted.alias("fitted"),
+                         F.coalesce(F.col("n_pos"), F.lit(0)).alias("n_pos"))
 
 
 def smoother_matrix(points: DataFrame, settings: DataFrame, series: list[str],

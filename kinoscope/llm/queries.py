@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kinoscope.llm import contamination, grading, language, licenses, mixing, personal_data, rules, simhash
+from kinoscope.llm import contamination, grading, language, licenses, mixing, personal_data, repeats, rules, simhash
 from kinoscope.session import checkpoint
 
 
@@ -45,6 +45,14 @@ def find_personal_data(spark: SparkSession, folder: str) -> DataFrame:
                         F.array_min(F.transform("spans", lambda s: s["score"])).alias("least_score"))
 
 
+def remove_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without strings of 100 bytes that occurred before."""
+    found = repeats.remove_repeats(_table(spark, folder, "documents"), length=100)
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
+    return found.select("doc_id", (F.octet_length("kept") + removed).alias("n_bytes"), removed.alias("n_removed"),
+                        F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def graded_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Labelled documents with a grade: 0 for low quality, 1 for toxic but well written, 2 for neither."""
     grade = (F.when(F.col("quality") == 0, 0).when(F.col("quality").isNull(), None)

@@ -138,7 +138,7 @@ def test_every_document_comes_back(spark, folder, job):
 
 
 @pytest.mark.parametrize("name", ["identify_language", "find_personal_data", "grade_quality", "apply_quality_rules",
-                                  "scan_licenses", "near_duplicates", "mix_sources"])
+                                  "scan_licenses", "near_duplicates", "mix_sources", "remove_repeats"])
 def test_empty_tables_give_empty_results(spark, folder, tmp_path, name):
     for table in ("documents", "labels"):
         spark.read.parquet(f"{folder}/{table}.parquet").limit(0).write.parquet(f"{tmp_path}/{table}.parquet")

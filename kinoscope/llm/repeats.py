@@ -33,7 +33,7 @@ from kinoscope.session import checkpoint
 
 GRAM = 24
 #: Bytes of contexts per suffix array; contexts of one anchor stay together.
-SHARD_BYTES = 4 * 1024 * 1024
+SHARD_BYTES = 1536 * 1024
 #: Does not occur in UTF-8.
 SEPARATOR = 0xFF
 _MULTIPLIER = 0xD6E8FEB86659FD93

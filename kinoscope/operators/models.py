@@ -69,6 +69,7 @@ class ChainFit:
     version: list[list[int]]
     invalid: DataFrame | None = None   # (f, k) candidates whose smoother gave a null anywhere
     n_candidates: int = 0
+    shrunk: list[bool] = field(default_factory=list)
     _extra: dict = field(default_factory=dict)
 
     def effect_column(self, j: int, k: int) -> str:
@@ -126,8 +127,12 @@ def _stored(df: DataFrame, key: str, n_versions: int) -> EffectTable:
     return EffectTable(key, df, measure(df), n_versions)
 
 
-def fit_chain(train: DataFrame, candidates: list[list[Step]]) -> ChainFit:
-    """Fits every candidate chain on ``train`` (columns f, rating and the effect keys)."""
+def fit_chain(train: DataFrame, candidates: list[list[Step]], known: DataFrame | None = None) -> ChainFit:
+    """Fits every candidate chain on ``train`` (columns f, rating and the effect keys).
+
+    Smoothed effects are evaluated at every key of ``known``, which holds
+    ``train`` and possibly more rows; by default at the keys of ``train``.
+    """
     version = _versions(candidates)
     keys = [s.key for s in candidates[0]]
     mu = checkpoint(train.groupBy(GROUP).agg(F.avg("rating").alias("_mu"), F.count(F.lit(1)).alias("_n_train")))
@@ -162,7 +167,9 @@ def fit_chain(train: DataFrame, candidates: list[list[Step]]) -> ChainFit:
                 "setting int, curve int, span double, degree int")
             groups = mu.select(GROUP)
             settings = groups.crossJoin(F.broadcast(settings_local))   # folds x settings, both tiny
-            fitted = loess(points, settings, [GROUP])
+            targets = None if known is None else known.where(F.col(key).isNotNull()).select(
+                GROUP, F.col(key).alias("x0")).distinct()
+            fitted = loess(points, settings, [GROUP], targets)
             fitted = checkpoint(fitted)
             invalid_parts.append((j, fitted.groupBy(GROUP, "setting").agg(
                 F.max(F.col("fitted").isNull().cast("int")).alias("_bad"))))
@@ -170,7 +177,7 @@ def fit_chain(train: DataFrame, candidates: list[list[Step]]) -> ChainFit:
                 .agg(F.first("fitted"))
             wide = wide.select(GROUP, key, *[F.col(str(v)).alias(f"_e{j}_{v}") for v in sorted(parents)])
             # Every key of the series keeps a row, with its count and mean residuals.
-            wide = means.join(wide, [GROUP, key], "left")
+            wide = means.join(wide, [GROUP, key], "left" if known is None else "full")
             tables.append(_stored(wide, key, len(parents)))
     invalid = None
     if invalid_parts:
@@ -185,17 +192,22 @@ def fit_chain(train: DataFrame, candidates: list[list[Step]]) -> ChainFit:
             union = union.unionByName(p)
         invalid = union.join(F.broadcast(kmap), ["step", "setting"]).groupBy(GROUP, "k") \
             .agg(F.max("_bad").alias("_bad"))
-    return ChainFit(keys, mu, tables, version, invalid, len(candidates))
+    return ChainFit(keys, mu, tables, version, invalid, len(candidates),
+                    [isinstance(step, Shrink) for step in candidates[0]])
 
 
 def predict_chain(fit: ChainFit, rows: DataFrame) -> DataFrame:
-    """Adds pred0..pred{K-1}; a prediction is null when any of its effects is missing."""
+    """Adds pred0..pred{K-1}; a prediction is null when a smoothed effect is missing.
+
+    An item or user without fitted rows has the shrunk mean of no residuals, 0.
+    """
     out = _attach(rows, fit.mu, fit.tables, how="left")
     preds = []
     for k in range(fit.n_candidates):
         expr = F.col("_mu")
         for j in range(len(fit.tables)):
-            expr = expr + F.col(fit.effect_column(j, k))
+            effect = F.col(fit.effect_column(j, k))
+            expr = expr + (F.coalesce(effect, F.lit(0.0)) if fit.shrunk[j] else effect)
         preds.append(expr.alias(f"pred{k}"))
     keep = [c for c in rows.columns]
     return out.select(*keep, *preds)

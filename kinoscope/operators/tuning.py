@@ -33,21 +33,16 @@ def training_copies(cv: DataFrame, k: int, drop_null_year: bool = False) -> Data
     return rows.select("user_id", "item_id", "rating", "week_day", "year", F.explode(folds).alias(GROUP))
 
 
-def scored_rows(cv: DataFrame, dated: bool = False) -> DataFrame:
-    """Covered rows of each fold, scored by the model trained on the other folds.
-
-    ``dated`` scores the rows covered by other-fold rows with a release year,
-    for models that leave undated rows out of fitting.
-    """
-    flag = "covered_dated" if dated else "covered"
-    return cv.where(F.col(flag)).select("user_id", "item_id", "rating", "week_day", "year",
-                                             F.col("fold").alias(GROUP))
+def scored_rows(cv: DataFrame) -> DataFrame:
+    """Covered rows of each fold, scored by the model trained on the other folds."""
+    return cv.where("covered").select("user_id", "item_id", "rating", "week_day", "year", F.col("fold").alias(GROUP))
 
 
 def fold_errors(cv: DataFrame, candidates: list[list], k: int, drop_null_year: bool = False) -> DataFrame:
     """Per fold f and candidate k: n_scored and the fold RMSE (null if any prediction is)."""
-    fit = models.fit_chain(training_copies(cv, k, drop_null_year), candidates)
-    return models.errors_by_group(fit, scored_rows(cv, drop_null_year))
+    known = training_copies(cv, k) if drop_null_year else None
+    fit = models.fit_chain(training_copies(cv, k, drop_null_year), candidates, known)
+    return models.errors_by_group(fit, scored_rows(cv))
 
 
 def cv_curve(cv: DataFrame, grid: Grid, k: int, drop_null_year: bool = False) -> DataFrame:
@@ -67,8 +62,8 @@ def mark_best(curve: DataFrame) -> DataFrame:
 
 
 def best_row(curve: DataFrame):
-    """The winning grid row, or None when every rmse is null."""
-    return curve.where(F.col("rmse").isNotNull()).orderBy("rmse", "grid_idx").limit(1).first()
+    """The winning grid row; the first one when every rmse is null, so that later stages can go on."""
+    return curve.orderBy(F.col("rmse").asc_nulls_last(), "grid_idx").limit(1).first()
 
 
 def lambda_grid(spark: SparkSession, start_tenths: int, stop_tenths: int, chain) -> Grid:

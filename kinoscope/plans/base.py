@@ -60,16 +60,8 @@ def folds(dev_rows: DataFrame) -> DataFrame:
 
 
 def cv_table(dev_rows: DataFrame) -> DataFrame:
-    """Narrow, checkpointed CV input: keys, rating, week_day, year, fold and two flags.
-
-    ``covered``: item, user, week and year each occur among the other folds.
-    ``covered_dated``: the same among other-fold rows that have a release
-    year, the rows a model with a year effect is fitted on; only those rows
-    get every effect from such a model.
-    """
+    """Narrow, checkpointed CV input: keys, rating, week_day, year, fold and whether the row is
+    ``covered``: its item, user, week and year each occur among the other folds."""
     folded = folds(dev_rows).select(*enrich.ENRICHED_COLUMNS, "fold")
     narrow = enrich.model_columns(folded, keep=("fold",))
-    covered = splits.fold_coverage(narrow, COVERAGE_KEYS, N_FOLDS)
-    dated = splits.fold_coverage(covered, COVERAGE_KEYS, N_FOLDS, name="covered_dated",
-                                 among=F.col("year").isNotNull())
-    return checkpoint(dated, "cv_table")
+    return checkpoint(splits.fold_coverage(narrow, COVERAGE_KEYS, N_FOLDS), "cv_table")

@@ -67,7 +67,9 @@ def first_copies(valid: DataFrame, earlier_texts: DataFrame | None) -> DataFrame
 def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kinoscope.functions import columns as fn
@@ -67,8 +67,8 @@ def regularized_user_effect(spark: SparkSession, folder: str, lam: float = LAMBD
     return _effect(train, [Shrink("item_id", lam), Shrink("user_id", lam)], 1, "b_user", "user_id")
 
 
-def _predict(train: DataFrame, test: DataFrame, steps: list) -> DataFrame:
-    fit = models.fit_chain(train, [steps])
+def _predict(train: DataFrame, test: DataFrame, steps: list, known: DataFrame | None = None) -> DataFrame:
+    fit = models.fit_chain(train, [steps], known)
     pred = models.predict_chain(fit, test)
     return pred.select("user_id", "item_id", "rating", F.col("pred0").alias("pred"))
 
@@ -108,9 +108,13 @@ def model_week(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def model_week_year(spark: SparkSession, folder: str) -> DataFrame:
-    """Full chain fitted on train rows with a release year; test rows without one get null."""
+    """Full chain fitted on train rows with a release year; test rows without one get null.
+
+    The week effect covers all weeks of the train rows; an item or user whose
+    train rows all lack a year has effect 0.
+    """
     train, test = split_rows(spark, folder)
-    return _predict(train.where(F.col("year").isNotNull()), test, full_chain())
+    return _predict(train.where(F.col("year").isNotNull()), test, full_chain(), train)
 
 
 def rmse_of(pred: DataFrame) -> DataFrame:
@@ -234,6 +238,20 @@ FACTOR_REG = 0.1
 FACTOR_SEED = 42
 
 
+def _numbered(rows: DataFrame, key: str, name: str) -> DataFrame:
+    """The distinct values of ``key`` with small integers, which the factor model needs as ids.
+
+    Counts within hash buckets and adds each bucket's offset, so no task sees all keys.
+    """
+    buckets = 1024
+    keys = checkpoint(rows.select(key).distinct().withColumn("_b", F.pmod(F.xxhash64(key), F.lit(buckets))), "ids")
+    before = keys.groupBy("_b").count().withColumn(
+        "_before", F.sum("count").over(Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)))
+    inside = F.row_number().over(Window.partitionBy("_b").orderBy(key)) - 1
+    return (keys.join(F.broadcast(before), "_b")
+            .select(key, (F.coalesce("_before", F.lit(0)) + inside).cast("int").alias(name)))
+
+
 def matrix_factorization(spark: SparkSession, folder: str) -> DataFrame:
     """Latent factors (ALS) of the residual after shrunk item and user effects.
 
@@ -249,14 +267,14 @@ def matrix_factorization(spark: SparkSession, folder: str) -> DataFrame:
     train, test = split_rows(spark, folder)
     fit = models.fit_chain(train, [BASELINES["regularized"]])
     resid = models.predict_chain(fit, train).select(
-        F.col("user_id").cast("int").alias("user"), F.col("item_id").cast("int").alias("item"),
-        (F.col("rating") - F.col("pred0")).alias("residual"))
+        "user_id", "item_id", (F.col("rating") - F.col("pred0")).alias("residual"))
+    users, items = _numbered(resid, "user_id", "user"), _numbered(resid, "item_id", "item")
+    resid = resid.join(users, "user_id").join(items, "item_id").select("user", "item", "residual")
     als = ALS(rank=FACTOR_RANK, maxIter=FACTOR_ITERATIONS, regParam=FACTOR_REG, userCol="user", itemCol="item",
               ratingCol="residual", coldStartStrategy="nan", seed=FACTOR_SEED, checkpointInterval=5)
     model = als.fit(resid)
     scored = models.predict_chain(fit, test).select(
-        "user_id", "item_id", "rating", F.col("pred0").alias("base_pred"),
-        F.col("user_id").cast("int").alias("user"), F.col("item_id").cast("int").alias("item"))
+        "user_id", "item_id", "rating", F.col("pred0").alias("base_pred")).join(users, "user_id").join(items, "item_id")
     with_factors = model.transform(scored).withColumn(
         "pred", F.col("base_pred") + F.when(F.isnan("prediction"), F.lit(0.0)).otherwise(F.col("prediction")))
     additive = rmse_of(with_factors.select("rating", F.col("base_pred").alias("pred"))) \

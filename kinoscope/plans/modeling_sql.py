@@ -22,15 +22,17 @@ def _fit(degree: int) -> str:
     return f"({a} * t0 + {b} * t1 + {c} * t2) / nullif({a} * s0 + {b} * s1 + {c} * s2, 0)"
 
 
-def loess(points: str, span: float, degree: int) -> str:
-    """Local fit at every point of each series. ``points`` yields (g, x, y); returns (g, x0, fitted)."""
+def loess(points: str, span: float, degree: int, targets: str = "SELECT g, x FROM p") -> str:
+    """Local fit of each series at ``targets`` (g, x), by default its points. ``points`` yields (g, x, y);
+    returns (g, x0, fitted)."""
     return f"""
 WITH p AS ({points}),
+goal AS ({targets}),
 m AS (SELECT g, count(*) AS m FROM p GROUP BY g),
 pairs AS (
   SELECT a.g, a.x AS x0, b.x, b.y, abs(b.x - a.x) AS d,
          row_number() OVER (PARTITION BY a.g, a.x ORDER BY abs(b.x - a.x), b.x) AS r
-  FROM p a JOIN p b ON a.g = b.g
+  FROM goal a JOIN p b ON a.g = b.g
 ),
 h AS (
   SELECT pairs.g, x0, d * sqrt(greatest(1.0, {span})) AS h
@@ -49,7 +51,7 @@ mom AS (
   FROM w WHERE w > 0 GROUP BY g, x0
 )
 SELECT p.g, p.x AS x0, CASE WHEN npos >= {degree + 1} THEN {_fit(degree)} END AS fitted
-FROM p LEFT JOIN mom ON p.g = mom.g AND p.x = mom.x0
+FROM goal p LEFT JOIN mom ON p.g = mom.g AND p.x = mom.x0
 """
 
 
@@ -143,8 +145,11 @@ FROM s JOIN e ON s.model = e.model
 """
 
 
-def week_year_model(rows: str, lam: float, week: tuple, year: tuple | None) -> str:
-    """CTEs mu, bw (x0 = week days), byr (x0 = year), bi, bu fitted in sequence on ``rows``."""
+def week_year_model(rows: str, lam: float, week: tuple, year: tuple | None, weeks_of: str | None = None) -> str:
+    """CTEs mu, bw (x0 = week days), byr (x0 = year), bi, bu fitted in sequence on ``rows``.
+
+    The week effect is evaluated at every week of ``weeks_of``, by default of ``rows``."""
+    weeks = f'SELECT DISTINCT 0 AS g, {days("week")} AS x FROM ({weeks_of})' if weeks_of else "SELECT g, x FROM p"
     year_part = ""
     offsets = "b_week"
     source = "rw"
@@ -159,7 +164,7 @@ def week_year_model(rows: str, lam: float, week: tuple, year: tuple | None) -> s
 WITH r AS ({rows}),
      mu AS (SELECT avg(rating) AS mu FROM r),
      wp AS (SELECT 0 AS g, {days("week")} AS x, avg(rating - mu) AS y FROM r, mu GROUP BY week),
-     bw AS (SELECT x0, fitted AS b_week FROM ({loess("SELECT * FROM wp", *week)})),
+     bw AS (SELECT x0, fitted AS b_week FROM ({loess("SELECT * FROM wp", *week, weeks)})),
      rw AS (SELECT r.*, mu, b_week FROM r CROSS JOIN mu JOIN bw ON {days("r.week")} = bw.x0){year_part},
      bi AS (SELECT item_id, sum(rating - mu - ({offsets})) / (count(*) + {lam}) AS b_item
             FROM {source} GROUP BY item_id),
@@ -176,8 +181,8 @@ LEFT JOIN bi ON t.item_id = bi.item_id LEFT JOIN bu ON t.user_id = bu.user_id
 """
 
 MODEL_WEEK_YEAR = f"""
-{week_year_model(TRAIN + " AND year IS NOT NULL", LAMBDA, (0.5, 1), (0.9, 2))}
-SELECT t.user_id, t.item_id, t.rating, mu + b_week + b_year + b_item + b_user AS pred
+{week_year_model(TRAIN + " AND year IS NOT NULL", LAMBDA, (0.5, 1), (0.9, 2), TRAIN)}
+SELECT t.user_id, t.item_id, t.rating, mu + b_week + b_year + coalesce(b_item, 0) + coalesce(b_user, 0) AS pred
 FROM ({TEST}) t CROSS JOIN mu LEFT JOIN bw ON {days("t.week")} = bw.x0 LEFT JOIN byr ON t.year = byr.x0
 LEFT JOIN bi ON t.item_id = bi.item_id LEFT JOIN bu ON t.user_id = bu.user_id
 """

@@ -83,16 +83,18 @@ def _fit_by_degree() -> str:
             ELSE ({a} * t0 + {b} * t1 + {c} * t2) / nullif({a} * s0 + {b} * s1 + {c} * s2, 0) END"""
 
 
-def loess_grid(points: str, settings: str) -> str:
-    """LOESS of series (g, x, y) under settings (g, c, span, degree); returns (g, c, x0, fitted)."""
+def loess_grid(points: str, settings: str, targets: str = "SELECT g, x FROM p") -> str:
+    """LOESS of series (g, x, y) under settings (g, c, span, degree) at ``targets`` (g, x), by default
+    the points; returns (g, c, x0, fitted)."""
     return f"""
 WITH p AS ({points}),
      st AS ({settings}),
+     goal AS ({targets}),
      m AS (SELECT g, count(*) AS m FROM p GROUP BY g),
      pairs AS (
        SELECT a.g, a.x AS x0, b.x, b.y, abs(b.x - a.x) AS d,
               row_number() OVER (PARTITION BY a.g, a.x ORDER BY abs(b.x - a.x), b.x) AS r
-       FROM p a JOIN p b ON a.g = b.g
+       FROM goal a JOIN p b ON a.g = b.g
      ),
      h AS (
        SELECT st.g, st.c, pairs.x0, pairs.d * sqrt(greatest(1.0, st.span)) AS h
@@ -111,7 +113,7 @@ WITH p AS ({points}),
        FROM w WHERE w > 0 GROUP BY g, c, x0
      )
 SELECT st.g, st.c, p.x AS x0, CASE WHEN npos >= degree + 1 THEN {_fit_by_degree()} END AS fitted
-FROM st JOIN p ON st.g = p.g LEFT JOIN mom ON mom.g = st.g AND mom.c = st.c AND mom.x0 = p.x
+FROM st JOIN goal p ON st.g = p.g LEFT JOIN mom ON mom.g = st.g AND mom.c = st.c AND mom.x0 = p.x
 """
 
 
@@ -126,20 +128,11 @@ FROM ({COVERED_FOLDS}) f JOIN ({DEV_FOLDS}) d ON f.user_id = d.user_id AND f.ite
 def chain_cv(grid: str, with_year: bool) -> str:
     """(c, fold, n_scored, rmse) of week(-year)-item-user chains cross-validated over the grid.
 
-    grid: (c, lam, wspan, wdeg, yspan, ydeg). With a year effect, training and the
-    coverage of scored rows use only rows with a release year.
+    grid: (c, lam, wspan, wdeg, yspan, ydeg). With a year effect, only rows with a release
+    year are fitted. All covered rows are scored: the week smoother is evaluated at every week of the other
+    folds, and an item or user without a fitted row has effect 0.
     """
     keep = "WHERE year IS NOT NULL" if with_year else ""
-    covered = "covered_dated" if with_year else "covered"
-    dated = f"""
-     dated AS (
-       SELECT f.*, EXISTS (SELECT 1 FROM f o WHERE o.item_id = f.item_id AND o.fold <> f.fold AND o.year IS NOT NULL)
-                   AND EXISTS (SELECT 1 FROM f o WHERE o.user_id = f.user_id AND o.fold <> f.fold
-                               AND o.year IS NOT NULL)
-                   AND EXISTS (SELECT 1 FROM f o WHERE o.week = f.week AND o.fold <> f.fold AND o.year IS NOT NULL)
-                   AND EXISTS (SELECT 1 FROM f o WHERE o.year = f.year AND o.fold <> f.fold) AS covered_dated
-       FROM f
-     ),""" if with_year else "dated AS (SELECT * FROM f),"
     year_cte = ""
     offsets = "b_week"
     if with_year:
@@ -154,13 +147,13 @@ def chain_cv(grid: str, with_year: bool) -> str:
     source = "tw2" if with_year else "tw"
     return f"""
 WITH f AS ({FEATURE_FOLDS}),
-     {dated}
      grid AS ({grid}),
      tr AS (SELECT g.g, f.* FROM f JOIN range(1, 6) g(g) ON f.fold <> g.g {keep}),
      mu AS (SELECT g, avg(rating) AS mu FROM tr GROUP BY g),
      wp AS (SELECT tr.g, week AS x, avg(rating - mu) AS y FROM tr JOIN mu ON tr.g = mu.g GROUP BY tr.g, week),
      wfit AS (SELECT * FROM ({loess_grid("SELECT * FROM wp",
-                                          "SELECT t.g, c, wspan AS span, wdeg AS degree FROM range(1, 6) t(g), grid")})),
+                                          "SELECT t.g, c, wspan AS span, wdeg AS degree FROM range(1, 6) t(g), grid",
+                                          "SELECT DISTINCT t.g, week AS x FROM f JOIN range(1, 6) t(g) ON fold <> t.g")})),
      bw AS (SELECT g, c, x0 AS week, fitted AS b_week FROM wfit),
      tw AS (SELECT tr.*, grid.c, grid.lam, mu, b_week FROM tr JOIN mu ON tr.g = mu.g CROSS JOIN grid
             JOIN bw ON bw.g = tr.g AND bw.c = grid.c AND bw.week = tr.week){year_cte},
@@ -172,14 +165,14 @@ WITH f AS ({FEATURE_FOLDS}),
                  {"UNION SELECT g, c FROM byr WHERE b_year IS NULL" if with_year else ""}),
      scored AS (
        SELECT grid.c, d.fold, d.rating,
-              mu + b_week {"+ b_year" if with_year else ""} + b_item + b_user AS pred,
+              mu + b_week {"+ b_year" if with_year else ""} + coalesce(b_item, 0) + coalesce(b_user, 0) AS pred,
               EXISTS (SELECT 1 FROM nullfit n WHERE n.g = d.fold AND n.c = grid.c) AS bad
-       FROM dated d CROSS JOIN grid JOIN mu ON mu.g = d.fold
+       FROM f d CROSS JOIN grid JOIN mu ON mu.g = d.fold
        LEFT JOIN bw ON bw.g = d.fold AND bw.c = grid.c AND bw.week = d.week
        {"LEFT JOIN byr ON byr.g = d.fold AND byr.c = grid.c AND byr.year = d.year" if with_year else ""}
        LEFT JOIN bi ON bi.g = d.fold AND bi.c = grid.c AND bi.item_id = d.item_id
        LEFT JOIN bu ON bu.g = d.fold AND bu.c = grid.c AND bu.user_id = d.user_id
-       WHERE d.{covered}
+       WHERE d.covered
      )
 SELECT c, fold, count(*) AS n_scored,
        CASE WHEN count(pred) = count(*) AND NOT bool_or(bad) THEN sqrt(avg(pow(rating - pred, 2))) END AS rmse

@@ -101,19 +101,29 @@ def checkpoint(df: DataFrame, name: str = "stage") -> DataFrame:
     return spark.read.parquet(path)
 
 
-_REUSED: dict[tuple, object] = {}
+_REUSED: dict[tuple, tuple[tuple, object]] = {}
+
+
+def input_state(spark: SparkSession, folder: str, tables: tuple[str, ...] = ("ratings", "movies")) -> tuple:
+    """Paths, sizes and times of the files of ``tables``; changes whenever the tables do."""
+    state = []
+    for table in tables:
+        path = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/{table}.parquet")
+        files = path.getFileSystem(spark._jsc.hadoopConfiguration()).listFiles(path, True)
+        while files.hasNext():
+            file = files.next()
+            state.append((file.getPath().toString(), file.getLen(), file.getModificationTime()))
+    return tuple(sorted(state))
 
 
 def reuse(spark: SparkSession, name: str, source: str, build: Callable[[], T]) -> T:
-    """The result of ``build()`` for input ``source``, built once per Spark application.
+    """The result of ``build()`` for the tables in ``source``, built again only when they change.
 
     Stages of the study (the hold-out, the train/test split, the tuning
     search) are written tables; jobs of the same application that need the
-    same stage of the same input read the stored result instead of
-    recomputing it. Inputs are treated as immutable for the application's
-    lifetime.
+    same stage of unchanged tables read the stored result.
     """
-    key = (spark.sparkContext.applicationId, name, source)
-    if key not in _REUSED:
-        _REUSED[key] = build()
-    return _REUSED[key]
+    key, state = (spark.sparkContext.applicationId, name, source), input_state(spark, source)
+    if key not in _REUSED or _REUSED[key][0] != state:
+        _REUSED[key] = (state, build())
+    return _REUSED[key][1]

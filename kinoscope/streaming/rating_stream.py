@@ -41,7 +41,9 @@ ACCEPTED_SCHEMA = T.StructType([
 def _earlier_accepted(spark: SparkSession, out_dir: str, epoch_id: int) -> DataFrame | None:
     try:
         accepted = spark.read.schema(ACCEPTED_SCHEMA).parquet(f"{out_dir}/accepted")
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
     return accepted.where(F.col("epoch") < F.lit(epoch_id))
 

@@ -57,7 +57,7 @@ def features(text: str | None) -> set[int]:
 
 
 def fit(graded: DataFrame, text_col: str = "text", grade_col: str = "grade", id_col: str = "doc_id",
-        sample_rows: int = 12000, least_texts: int = 10, least_z: float = 5.0, steps: int = 200,
+        sample_rows: int = 8000, least_texts: int = 10, least_z: float = 5.0, steps: int = 200,
         penalty: float = 1e-4) -> GradeModel:
     """Fits on about ``sample_rows`` graded texts, drawn by a hash of the id.
 
@@ -73,23 +73,36 @@ def fit(graded: DataFrame, text_col: str = "text", grade_col: str = "grade", id_
         "grade": [int(g) for g in grades],
         "buckets": [np.fromiter(sorted(features(t)), np.uint32).tobytes() for t in texts]}).toArrow()
     grades = np.array(table.column("grade").to_pylist(), np.int64)
-    levels = int(grades.max()) if len(grades) else 0
     if len(np.unique(grades)) < 2:
         return GradeModel({}, ())
-    each = [np.frombuffer(b, np.uint32) for b in table.column("buckets").to_pylist()]
-    row = np.repeat(np.arange(len(each)), [len(b) for b in each])
-    names, column, seen = np.unique(np.concatenate(each), return_inverse=True, return_counts=True)
-    used = _telling(row, column, seen, grades, least_texts, least_z)[column]
-    row, column = row[used], column[used]
-    weights, thresholds = _descend(row, column, len(names), grades, levels, steps, penalty)
+    each = [np.frombuffer(b.as_buffer(), np.uint32) for b in table.column("buckets")]
+    names, seen = np.unique(np.concatenate(each), return_counts=True)
+    names, seen = names[seen >= least_texts], seen[seen >= least_texts]
+    row, column = _places(names, each)
+    telling = _telling(row, column, seen, grades, least_z)
+    row, column = _places(names[telling], each)
+    names = names[telling]
+    weights, thresholds = _descend(row, column, len(names), grades, int(grades.max()), steps, penalty)
     return GradeModel({int(names[j]): float(weights[j]) for j in np.flatnonzero(np.abs(weights) > 1e-4)},
                       tuple(float(t) for t in thresholds))
 
 
-def _telling(row, column, seen, grades, least_texts, least_z) -> np.ndarray:
+def _places(names: np.ndarray, each: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """(text, place in ``names``) of every feature in ``names``, which is sorted; one text at a time to save memory."""
+    found = [_lookup(names, own) if len(names) else np.empty(0, np.int32) for own in each]
+    return np.repeat(np.arange(len(each), dtype=np.int32), [len(f) for f in found]), np.concatenate(found)
+
+
+def _lookup(names: np.ndarray, own: np.ndarray) -> np.ndarray:
+    at = np.searchsorted(names, own)
+    at[at == len(names)] = 0
+    return at[names[at] == own].astype(np.int32)
+
+
+def _telling(row, column, seen, grades, least_z) -> np.ndarray:
     """Which features go with grades that differ from the mean grade by ``least_z`` standard errors."""
     apart = np.bincount(column, grades[row], minlength=len(seen)) / seen - grades.mean()
-    return (seen >= least_texts) & (np.abs(apart) * np.sqrt(seen) >= least_z * grades.std())
+    return np.abs(apart) * np.sqrt(seen) >= least_z * grades.std()
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:

@@ -89,13 +89,13 @@ def series_count(ratings: DataFrame, key: str) -> DataFrame:
     return ratings.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
 
 
-def top_by_count(enriched: DataFrame, k: int = 20) -> DataFrame:
-    """The k most-rated items, ties by item_id, with mean rating and title."""
-    per_item = enriched.groupBy("item_id").agg(
-        F.count(F.lit(1)).alias("n"), F.avg("rating").alias("mean_rating"), F.first("title").alias("title"))
+def top_by_count(ratings: DataFrame, items: DataFrame, k: int = 20) -> DataFrame:
+    """The k most-rated items, ties by item_id, with mean rating and the title from ``items``."""
+    per_item = ratings.groupBy("item_id").agg(F.count(F.lit(1)).alias("n"), F.avg("rating").alias("mean_rating"))
     top = per_item.orderBy(F.col("n").desc(), F.col("item_id").asc()).limit(k)
     order = Window.orderBy(F.col("n").desc(), F.col("item_id").asc())   # over at most k rows
-    return top.select(F.row_number().over(order).cast("int").alias("rank"), "item_id", "n", "mean_rating", "title")
+    ranked = top.withColumn("rank", F.row_number().over(order).cast("int"))
+    return ranked.join(items, "item_id", "left").select("rank", "item_id", "n", "mean_rating", "title")
 
 
 def residuals(ratings: DataFrame) -> DataFrame:

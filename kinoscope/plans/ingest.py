@@ -1,24 +1,25 @@
 """Ingestion of raw delivered lines: parsing, validation, quarantine, catalogue.
 
-The daily rating job processes every pending delivery batch in one pass and
-records each finished batch. A rerun skips recorded batches; a batch that
-was being written when a run stopped is overwritten as a whole (dynamic
-partition overwrite), so no batch is lost or written twice.
+The daily rating job takes the pending delivery batches in order, in groups of
+bounded size, and records each finished group. A rerun goes on after the last
+recorded group; batches that were being written when a run stopped are
+overwritten as a whole (dynamic partition overwrite), so no batch is lost or
+written twice.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from kinoscope.functions import columns as fn
 from kinoscope.sources import lines, tables
-from kinoscope.session import fresh_dir
+from kinoscope.session import fresh_dir, reuse
 
 # Ratings timed before 1995-01-01 00:00 UTC are clock errors.
 EARLIEST_TS = 788918400
 LATE_AFTER_SECONDS = 604800
+BATCHES_PER_GROUP = 32
 ACCEPTED_COLUMNS = ["line_id", "batch", "user_id", "item_id", "rating", "ts", "arrived_at"]
 
 
@@ -64,13 +65,11 @@ def first_copies(valid: DataFrame, earlier_texts: DataFrame | None) -> DataFrame
     return ranked.withColumn("is_first", (F.col("_copy") == 1) & F.col("_seen").isNull()).drop("_copy", "_seen")
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return None
+def pending_groups(lines: DataFrame, done: set[int], max_batches: int | None, size: int) -> list[list[int]]:
+    """The batches of ``lines`` that are not ``done``, in order, in groups of at most ``size``."""
+    pending = sorted(r["batch"] for r in lines.select("batch").distinct().collect() if r["batch"] not in done)
+    pending = pending[:max_batches]
+    return [pending[i:i + size] for i in range(0, len(pending), size)]
 
 
 def write_by_batch(df: DataFrame, path: str) -> None:
@@ -84,28 +83,29 @@ def write_by_batch(df: DataFrame, path: str) -> None:
         .partitionBy("batch").parquet(path)
 
 
-def ingest_rating_batches(spark: SparkSession, raw: DataFrame, out_dir: str,
-                          max_batches: int | None = None) -> DataFrame:
+def ingest_rating_batches(spark: SparkSession, raw: DataFrame, out_dir: str, max_batches: int | None = None,
+                          batches_per_group: int = BATCHES_PER_GROUP) -> DataFrame:
     """Runs the daily job over the pending batches of ``raw`` (in batch order).
 
     Writes accepted rows (``accepted``), rejected lines with their reason
     (``quarantine``) and line counts per batch and reason (``counts``), then
-    records the batches as done (``progress``). ``max_batches`` stops after
-    that many pending batches, as a run that ends early would.
+    records the group of batches as done (``progress``). ``max_batches`` stops
+    after that many pending batches, as a run that ends early would.
     Returns all accepted rows written so far.
     """
-    progress = _read_or_none(spark, f"{out_dir}/progress")
-    done = [r["batch"] for r in progress.select("batch").distinct().collect()] if progress is not None else []
-    pending = raw.where(~F.col("batch").isin(done)) if done else raw
-    if max_batches is not None:
-        batches = sorted(r["batch"] for r in pending.select("batch").distinct().collect())[:max_batches]
-        pending = pending.where(F.col("batch").isin(batches))
-    checked = validate_rating_lines(pending).withColumn("text_key", F.sha2(F.col("line"), 256))
-    earlier = _read_or_none(spark, f"{out_dir}/accepted")
-    if earlier is not None and done:
-        earlier = earlier.where(F.col("batch").isin(done))
-    else:
-        earlier = None
+    progress = tables.read_if_written(spark, f"{out_dir}/progress")
+    done = {r["batch"] for r in progress.select("batch").distinct().collect()} if progress is not None else set()
+    for group in pending_groups(raw, done, max_batches, batches_per_group):
+        _ingest_group(spark, raw.where(F.col("batch").isin(group)), out_dir, done)
+        done.update(group)
+    if not done:
+        return validate_rating_lines(raw).select(*ACCEPTED_COLUMNS).limit(0)
+    return spark.read.parquet(f"{out_dir}/accepted").select(*ACCEPTED_COLUMNS)
+
+
+def _ingest_group(spark: SparkSession, lines_of_group: DataFrame, out_dir: str, done: set[int]) -> None:
+    checked = validate_rating_lines(lines_of_group).withColumn("text_key", F.sha2(F.col("line"), 256))
+    earlier = spark.read.parquet(f"{out_dir}/accepted").where(F.col("batch").isin(list(done))) if done else None
     marked = first_copies(checked.where(F.col("reason").isNull()), earlier)
     outcome = checked.where(F.col("reason").isNotNull()).withColumn("is_first", F.lit(False)) \
         .unionByName(marked.withColumn("reason", F.when(~F.col("is_first"), F.lit("duplicate"))))
@@ -117,7 +117,6 @@ def ingest_rating_batches(spark: SparkSession, raw: DataFrame, out_dir: str,
                    .agg(F.count(F.lit(1)).alias("n")), f"{out_dir}/counts")
     outcome.select("batch").distinct().write.mode("append").parquet(f"{out_dir}/progress")
     outcome.unpersist()
-    return spark.read.parquet(f"{out_dir}/accepted").select(*ACCEPTED_COLUMNS)
 
 
 def ingest_rating_lines(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
@@ -126,9 +125,14 @@ def ingest_rating_lines(spark: SparkSession, folder: str, out_dir: str | None =
     return ingest_rating_batches(spark, tables.rating_lines(spark, folder), out_dir)
 
 
+def accepted_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The accepted rows, ingested once per application for all jobs that start from them."""
+    return reuse(spark, "accepted_lines", folder, lambda: ingest_rating_lines(spark, folder), ("rating_lines",))
+
+
 def late_lines_per_batch(spark: SparkSession, folder: str) -> DataFrame:
     """Per delivery: accepted lines, lines rated more than a week before arrival, worst lag."""
-    accepted = ingest_rating_lines(spark, folder)
+    accepted = accepted_lines(spark, folder)
     lag = F.unix_seconds(F.col("arrived_at").cast("timestamp")) - F.col("ts")
     return accepted.groupBy("batch").agg(
         F.count(F.lit(1)).alias("n_lines"),
@@ -136,15 +140,18 @@ def late_lines_per_batch(spark: SparkSession, folder: str) -> DataFrame:
         (F.max(lag) / F.lit(86400)).alias("max_lag_days"))
 
 
+def _check_catalogue_lines(raw: DataFrame) -> DataFrame:
+    reason = F.when(F.col("item_id").isNull(), F.lit("id")).when(F.col("title") == "", F.lit("title"))
+    return lines.split_catalogue_lines(raw).withColumn("reason", reason)
+
+
 def build_catalogue(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(catalogue, quarantine) from raw catalogue lines.
 
     A line needs a numeric id and a non-empty title; per id the smallest
     line_id wins. Rejected lines carry reason 'id' or 'title'.
     """
-    split = lines.split_catalogue_lines(raw)
-    reason = F.when(F.col("item_id").isNull(), F.lit("id")).when(F.col("title") == "", F.lit("title"))
-    checked = split.withColumn("reason", reason)
+    checked = _check_catalogue_lines(raw)
     accepted = checked.where(F.col("reason").isNull())
     first = F.min(F.struct("line_id", "title", "genres"))
     catalogue = accepted.groupBy("item_id").agg(first.alias("_f")).select(
@@ -160,3 +167,33 @@ def ingest_catalogue_lines(spark: SparkSession, folder: str, out_dir: str | None
     catalogue.write.parquet(f"{out_dir}/catalogue")
     quarantine.write.parquet(f"{out_dir}/quarantine")
     return spark.read.parquet(f"{out_dir}/catalogue")
+
+
+def catalogue_report(spark: SparkSession, folder: str) -> DataFrame:
+    """What became of every catalogue line: accepted, without an id or title, or repeating an accepted id."""
+    checked = _check_catalogue_lines(tables.movie_lines(spark, folder))
+    per_item = checked.groupBy("reason", F.when(F.col("reason").isNull(), F.col("item_id")).alias("item_id")) \
+        .agg(F.count(F.lit(1)).alias("n"))
+    usable = F.col("reason").isNull()
+    total = lambda rows, n: F.coalesce(F.sum(F.when(rows, n)), F.lit(0)).cast("bigint")
+    outcomes = {"accepted": total(usable, 1), "id": total(F.col("reason") == "id", F.col("n")),
+                "title": total(F.col("reason") == "title", F.col("n")), "repeated": total(usable, F.col("n") - 1)}
+    counts = per_item.agg(*[n.alias(outcome) for outcome, n in outcomes.items()])
+    return counts.select(F.inline(F.array(*[
+        F.struct(F.lit(outcome).alias("outcome"), F.col(outcome).alias("n")) for outcome in outcomes])))
+
+
+def upsert_catalogue(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """The item catalogue after a delivery: delivered titles win, and delivered genres unless empty."""
+    out_dir = out_dir or fresh_dir(spark, "merged_catalogue")
+    old = tables.movies(spark, folder).distinct().select("item_id", F.struct("title", "genres").alias("old"))
+    new = build_catalogue(tables.movie_lines(spark, folder))[0].select("item_id", F.struct("title", "genres").alias("new"))
+    has_genres = F.coalesce(F.col("new.genres") != "", F.lit(False)) | F.col("old").isNull()
+    merged = old.join(new, "item_id", "full").select(
+        "item_id", "old", "new", F.when(F.col("new").isNull(), F.col("old.title")).otherwise(F.col("new.title")).alias("title"),
+        F.when(has_genres, F.col("new.genres")).otherwise(F.col("old.genres")).alias("genres"))
+    same = F.col("title").eqNullSafe(F.col("old.title")) & F.col("genres").eqNullSafe(F.col("old.genres"))
+    status = F.when(F.col("old").isNull(), "new").when(F.col("new").isNull(), "kept").when(same, "same").otherwise("changed")
+    merged.select("item_id", "title", "genres", fn.release_year("title").alias("year"), status.alias("status")) \
+        .write.parquet(f"{out_dir}/catalogue")
+    return spark.read.parquet(f"{out_dir}/catalogue")

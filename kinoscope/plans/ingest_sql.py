@@ -115,3 +115,28 @@ FROM (
 )
 WHERE pick = 1
 """
+
+CATALOGUE_REPORT = f"""
+WITH c AS (
+  SELECT CASE WHEN item_id IS NULL THEN 'id' WHEN title = '' THEN 'title'
+              WHEN row_number() OVER (PARTITION BY item_id, title = '' ORDER BY line_id) = 1 THEN 'accepted'
+              ELSE 'repeated' END AS outcome
+  FROM ({READ_ITEMS})
+)
+SELECT o.outcome, count(c.outcome) AS n
+FROM (VALUES ('accepted'), ('id'), ('title'), ('repeated')) o(outcome) LEFT JOIN c ON c.outcome = o.outcome
+GROUP BY o.outcome
+"""
+
+UPSERT_CATALOGUE = f"""
+SELECT item_id, title, genres, {release_year_expr("title")} AS year,
+       CASE WHEN NOT known THEN 'new' WHEN NOT delivered THEN 'kept'
+            WHEN title = old_title AND genres IS NOT DISTINCT FROM old_genres THEN 'same' ELSE 'changed' END AS status
+FROM (
+  SELECT coalesce(m.item_id, d.item_id) AS item_id, coalesce(d.title, m.title) AS title,
+         CASE WHEN m.item_id IS NULL OR d.genres <> '' THEN d.genres ELSE m.genres END AS genres,
+         m.title AS old_title, m.genres AS old_genres, m.item_id IS NOT NULL AS known, d.item_id IS NOT NULL AS delivered
+  FROM (SELECT DISTINCT item_id, title, genres FROM movies) m
+  FULL JOIN ({INGEST_CATALOGUE_LINES}) d ON d.item_id = m.item_id
+)
+"""

@@ -77,20 +77,14 @@ def holdout_with_return(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def uncovered_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """Drawn rows not in validation, found by a null-safe anti-join on all six columns."""
-    split = base.holdout(spark, folder)
-    drawn = split.where(F.col("drawn")).select(*enrich.ENRICHED_COLUMNS)
-    validation = base.side(split, "validation")
-    cond = [drawn[c].eqNullSafe(validation[c]) for c in enrich.ENRICHED_COLUMNS]
-    return drawn.join(validation, cond, "left_anti")
+    """Rows drawn for validation that went back to the development set."""
+    return base.side(base.holdout(spark, folder).where("drawn"), "dev")
 
 
 def append_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """Development set as undrawn rows stacked on the returned rows, duplicates kept."""
-    split = base.holdout(spark, folder)
-    undrawn = split.where(~F.col("drawn")).select(*enrich.ENRICHED_COLUMNS, F.lit(False).alias("returned"))
-    returned = uncovered_rows(spark, folder).withColumn("returned", F.lit(True))
-    return undrawn.unionByName(returned)
+    """Development set: the undrawn rows and the returned ones, marked as such."""
+    dev = base.holdout(spark, folder).where(F.col("split") == "dev")
+    return dev.select(*enrich.ENRICHED_COLUMNS, F.col("drawn").alias("returned"))
 
 
 def table_shape(spark: SparkSession, folder: str) -> DataFrame:
@@ -122,6 +116,17 @@ def covered_folds(spark: SparkSession, folder: str) -> DataFrame:
     return covered.select("user_id", "item_id", "fold", enrich.week_from_days().alias("week"), "year", "covered")
 
 
+def fold_sizes(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows per rating stratum and fold, and how many of them a model of the other folds can score."""
+    folded = base.folds(base.dev(spark, folder)).select(*enrich.ENRICHED_COLUMNS, "fold", "stratum")
+    narrow = enrich.model_columns(folded, keep=("fold", "stratum"))
+    sizes = splits.fold_coverage(narrow, base.COVERAGE_KEYS, base.N_FOLDS).groupBy("stratum").agg(
+        *[F.struct(F.lit(f).alias("fold"), F.count_if(F.col("fold") == f).alias("n_rows"),
+                   F.count_if((F.col("fold") == f) & F.col("covered")).alias("n_covered")).alias(f"fold{f}")
+          for f in range(1, base.N_FOLDS + 1)])
+    return sizes.select("stratum", F.inline(F.array(*[f"fold{f}" for f in range(1, base.N_FOLDS + 1)])))
+
+
 def select_partition(spark: SparkSession, folder: str, fold: int = 3) -> DataFrame:
     folded = base.folds(base.dev(spark, folder))
     side = F.when(F.col("fold") == fold, F.lit("test")).otherwise(F.lit("train"))

@@ -159,6 +159,16 @@ SELECT user_id, item_id, fold, week, year,
 FROM f
 """
 
+# Every stratum with every fold, folds without rows included.
+FOLD_SIZES = f"""
+WITH f AS (SELECT stratum, user_id, item_id, CAST((rank - 1) % 5 + 1 AS INTEGER) AS fold FROM ({ranked(DEV, 1994)}))
+SELECT s.stratum, CAST(k.fold AS INTEGER) AS fold, count(f.user_id) AS n_rows, count(*) FILTER (WHERE c.covered) AS n_covered
+FROM (SELECT DISTINCT stratum FROM f) s CROSS JOIN range(1, 6) k(fold)
+LEFT JOIN f ON f.stratum = s.stratum AND f.fold = k.fold
+LEFT JOIN ({COVERED_FOLDS}) c ON c.user_id = f.user_id AND c.item_id = f.item_id
+GROUP BY s.stratum, k.fold
+"""
+
 SELECT_PARTITION = f"""
 SELECT user_id, item_id, rating, CASE WHEN fold = 3 THEN 'test' ELSE 'train' END AS side FROM ({DEV_FOLDS})
 """

@@ -82,7 +82,7 @@ def yearly_count(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def top_items_by_count(spark: SparkSession, folder: str) -> DataFrame:
-    return profile.top_by_count(base.enriched(spark, folder), 20)
+    return profile.top_by_count(base.clean(spark, folder), enrich.catalogue(tables.movies(spark, folder)), 20)
 
 
 def approx_distinct_counts(spark: SparkSession, folder: str) -> DataFrame:

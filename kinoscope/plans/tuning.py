@@ -8,7 +8,7 @@ The full model is then refitted on all of dev and scored once on validation.
 
 from __future__ import annotations
 
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -214,6 +214,19 @@ def retune_lambda(spark: SparkSession, folder: str) -> DataFrame:
     return Study.of(spark, folder).final_lambda_curve
 
 
+def tuning_curves(spark: SparkSession, folder: str) -> DataFrame:
+    """The error curves of all four tuning stages in one long table."""
+    study = Study.of(spark, folder)
+    stages = {"tune_lambda": study.lambda_curve, "tune_week_smoother": study.week_curve,
+              "tune_year_smoother": study.year_curve, "retune_lambda": study.final_lambda_curve}
+    params = {"lambda": "double", "span": "double", "degree": "int"}
+    parts = [curve.select(
+        F.lit(stage).alias("stage"), "grid_idx",
+        *[(F.col(name) if name in curve.columns else F.lit(None)).cast(kind).alias(name) for name, kind in params.items()],
+        "rmse", "is_best") for stage, curve in stages.items()]
+    return reduce(DataFrame.unionByName, parts)
+
+
 def _write_model(study: Study, out_dir: str) -> None:
     study.final_model.write.parquet(f"{out_dir}/model")
     p = study.params
@@ -250,6 +263,26 @@ def final_evaluation(spark: SparkSession, folder: str, out_dir: str | None = Non
     return study.final_evaluation()
 
 
+def final_error_breakdown(spark: SparkSession, folder: str) -> DataFrame:
+    """Validation error and bias of the final model by star value, item popularity and user activity.
+
+    Items and users are grouped by the power of two that their number of
+    development rows reaches.
+    """
+    dev = Study.of(spark, folder).dev
+    rows = predict_ratings(spark, folder)
+    for key in ("item", "user"):
+        counts = dev.groupBy(f"{key}_id").agg((F.length(F.bin(F.count(F.lit(1)))) - 1).cast("double").alias(key))
+        rows = rows.join(counts, f"{key}_id", "left")
+    segments = F.array(*[F.struct(F.lit(name).alias("dimension"), F.col(name).alias("segment"))
+                         for name in ("rating", "item", "user")])
+    error = F.col("error")
+    return rows.select((F.col("rating") - F.col("pred")).alias("error"), F.inline(segments)) \
+        .groupBy("dimension", "segment").agg(
+            F.count(F.lit(1)).alias("n_rows"), F.count(error).alias("n_scored"), F.avg(error).alias("bias"),
+            F.sqrt(F.avg(error * error)).alias("rmse"))
+
+
 def model_leaderboard(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """The whole study: baselines, four tuning stages and the validation score.
 

@@ -316,3 +316,25 @@ TOP_N_RECOMMENDATIONS = f"""
      ranked AS (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY score DESC, item_id) AS rank FROM scored)
 SELECT user_id, CAST(rank AS INTEGER) AS rank, item_id, score FROM ranked WHERE rank <= 10
 """
+
+TUNING_CURVES = f"""
+{stages_until('lambda_curve')}
+SELECT 'tune_lambda' AS stage, grid_idx, "lambda", CAST(NULL AS DOUBLE) AS span, CAST(NULL AS INTEGER) AS degree, rmse, is_best
+FROM ({TUNE_LAMBDA})
+UNION ALL SELECT 'tune_week_smoother', grid_idx, NULL, span, degree, rmse, is_best FROM week_curve
+UNION ALL SELECT 'tune_year_smoother', grid_idx, NULL, span, degree, rmse, is_best FROM year_curve
+UNION ALL SELECT 'retune_lambda', grid_idx, "lambda", NULL, NULL, rmse, is_best FROM lambda_curve
+"""
+
+# Items and users by floor(log2) of their number of development rows: the length of that number in binary, less one.
+FINAL_ERROR_BREAKDOWN = f"""
+WITH p AS ({PREDICT_RATINGS}),
+     d AS ({DEV}),
+     ni AS (SELECT item_id, length(ltrim(bin(count(*)), '0')) - 1 AS segment FROM d GROUP BY item_id),
+     nu AS (SELECT user_id, length(ltrim(bin(count(*)), '0')) - 1 AS segment FROM d GROUP BY user_id),
+     s AS (SELECT 'rating' AS dimension, rating AS segment, rating - pred AS error FROM p
+           UNION ALL SELECT 'item', ni.segment, rating - pred FROM p JOIN ni USING (item_id)
+           UNION ALL SELECT 'user', nu.segment, rating - pred FROM p JOIN nu USING (user_id))
+SELECT dimension, segment, count(*) AS n_rows, count(error) AS n_scored, avg(error) AS bias, sqrt(avg(error * error)) AS rmse
+FROM s GROUP BY dimension, segment
+"""

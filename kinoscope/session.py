@@ -2,7 +2,8 @@
 
 Written tables and checkpoints live under the folder the cluster names in
 ``spark.checkpoint.dir``. A session that sets none gets a folder under the
-SQL warehouse, which a cluster also configures as shared storage.
+SQL warehouse; a cluster session whose warehouse lies on a machine's own disk
+is refused, since executors could not read each other's stages.
 """
 
 from __future__ import annotations
@@ -60,6 +61,8 @@ def shared_root(spark: SparkSession) -> str:
     if current:
         return current.rstrip("/")
     warehouse = _conf(spark, "spark.sql.warehouse.dir") or "spark-warehouse"
+    if not spark.sparkContext.master.startswith("local") and (":" not in warehouse or warehouse.startswith("file:")):
+        raise ValueError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
     return warehouse.rstrip("/") + "/kinoscope-checkpoints"
 
 
@@ -98,9 +101,19 @@ def checkpoint(df: DataFrame, name: str = "stage") -> DataFrame:
     spark = df.sparkSession
     path = f"{shared_root(spark)}/stages/{name}-{uuid.uuid4().hex}"
     df.write.mode("errorifexists").parquet(path)
+    _STAGES.append(path)
     return spark.read.parquet(path)
 
 
+def remove_stages(spark: SparkSession) -> None:
+    """Deletes the stage tables written so far by this process, once no result is read from them any more."""
+    while _STAGES:
+        path = spark._jvm.org.apache.hadoop.fs.Path(_STAGES.pop())
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+    _REUSED.clear()
+
+
+_STAGES: list[str] = []
 _REUSED: dict[tuple, tuple[tuple, object]] = {}
 
 
@@ -116,14 +129,15 @@ def input_state(spark: SparkSession, folder: str, tables: tuple[str, ...] = ("ra
     return tuple(sorted(state))
 
 
-def reuse(spark: SparkSession, name: str, source: str, build: Callable[[], T]) -> T:
-    """The result of ``build()`` for the tables in ``source``, built again only when they change.
+def reuse(spark: SparkSession, name: str, source: str, build: Callable[[], T],
+          tables: tuple[str, ...] = ("ratings", "movies")) -> T:
+    """The result of ``build()`` for ``tables`` in ``source``, built again only when they change.
 
     Stages of the study (the hold-out, the train/test split, the tuning
     search) are written tables; jobs of the same application that need the
     same stage of unchanged tables read the stored result.
     """
-    key, state = (spark.sparkContext.applicationId, name, source), input_state(spark, source)
+    key, state = (spark.sparkContext.applicationId, name, source), input_state(spark, source, tables)
     if key not in _REUSED or _REUSED[key][0] != state:
         _REUSED[key] = (state, build())
     return _REUSED[key][1]

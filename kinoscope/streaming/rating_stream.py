@@ -1,16 +1,16 @@
 """Structured Streaming ingestion of rating lines.
 
-Delivery files land in a folder; the stream reads them one file per
-micro-batch (in arrival order) and applies the daily job's validation and
+Delivery files land in a folder; each micro-batch reads the files that landed
+since the last one and applies the daily job's validation and
 de-duplication. Each micro-batch writes its accepted rows and quarantined
 lines into folders named by the micro-batch id, overwriting them when a
 restarted query replays that id, so a stop at any point neither loses nor
 repeats a line. A text is a duplicate when an earlier micro-batch accepted
 it, or a smaller line_id carries it within the same micro-batch.
 
-A second stream reads the accepted rows and keeps per-week counts in the
-streaming state store, emitting the complete (small, one row per week)
-result each micro-batch.
+A second stream reads the accepted rows and keeps one small table of weekly
+sums per ingest micro-batch. When a replayed ingest micro-batch writes its
+files again, its weekly sums are replaced, so no line counts twice.
 """
 
 from __future__ import annotations
@@ -19,11 +19,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
 
 from kinoscope.functions import columns as fn
 from kinoscope.plans.ingest import ACCEPTED_COLUMNS, LATE_AFTER_SECONDS, first_copies, validate_rating_lines
-from kinoscope.sources.tables import RATING_LINES_SCHEMA
+from kinoscope.sources.tables import RATING_LINES_SCHEMA, read_if_written
 
 ACCEPTED_SCHEMA = T.StructType([
     T.StructField("line_id", T.LongType()),
@@ -38,14 +37,7 @@ ACCEPTED_SCHEMA = T.StructType([
 ])
 
 
-def _earlier_accepted(spark: SparkSession, out_dir: str, epoch_id: int) -> DataFrame | None:
-    try:
-        accepted = spark.read.schema(ACCEPTED_SCHEMA).parquet(f"{out_dir}/accepted")
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return None
-    return accepted.where(F.col("epoch") < F.lit(epoch_id))
+WEEKLY_SCHEMA = "week date, n_lines bigint, n_late bigint, stars double, epoch bigint"
 
 
 def accept_micro_batch(out_dir: str):
@@ -54,7 +46,8 @@ def accept_micro_batch(out_dir: str):
     def run(batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
         checked = validate_rating_lines(batch).withColumn("text_key", F.sha2(F.col("line"), 256))
-        earlier = _earlier_accepted(spark, out_dir, epoch_id)
+        earlier = read_if_written(spark, f"{out_dir}/accepted", ACCEPTED_SCHEMA)
+        earlier = earlier.where(F.col("epoch") < F.lit(epoch_id)) if earlier is not None else None
         marked = first_copies(checked.where(F.col("reason").isNull()), earlier)
         marked = marked.persist()
         marked.where(F.col("is_first")).select(*ACCEPTED_COLUMNS, "text_key") \
@@ -68,11 +61,16 @@ def accept_micro_batch(out_dir: str):
 
 
 def start_rating_stream(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str,
-                        available_now: bool = True, max_files_per_trigger: int = 1) -> StreamingQuery:
-    """Starts ingesting delivery files from ``landing_dir`` into ``out_dir``."""
-    source = (spark.readStream.schema(RATING_LINES_SCHEMA)
-              .option("maxFilesPerTrigger", max_files_per_trigger)
-              .parquet(landing_dir))
+                        available_now: bool = True, max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Starts ingesting delivery files from ``landing_dir`` into ``out_dir``.
+
+    A limit of files per micro-batch bounds the work on a backlog, but then
+    the files' times decide which copy of a redelivered line comes first.
+    """
+    reader = spark.readStream.schema(RATING_LINES_SCHEMA)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    source = reader.parquet(landing_dir)
     writer = source.writeStream.foreachBatch(accept_micro_batch(out_dir)) \
         .option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
@@ -84,33 +82,41 @@ def accepted_rows(spark: SparkSession, out_dir: str) -> DataFrame:
     return spark.read.schema(ACCEPTED_SCHEMA).parquet(f"{out_dir}/accepted").select(*ACCEPTED_COLUMNS)
 
 
-def weekly_counts(accepted: DataFrame) -> DataFrame:
-    """Per rating week: accepted lines, late lines (rated over a week before arrival), mean rating."""
+def weekly_sums(accepted: DataFrame, *keys: str) -> DataFrame:
+    """Per rating week: accepted lines, late lines (rated over a week before arrival), sum of stars."""
     lag = F.unix_seconds(F.col("arrived_at")) - F.col("ts")
-    return accepted.groupBy(fn.round_to_week("ts").alias("week")).agg(
-        F.count(F.lit(1)).alias("n_lines"),
-        F.sum(F.when(lag > LATE_AFTER_SECONDS, 1).otherwise(0)).cast("bigint").alias("n_late"),
-        F.avg("rating").alias("mean_rating"))
+    return accepted.groupBy(fn.round_to_week("ts").alias("week"), *keys).agg(
+        F.count(F.lit(1)).alias("n_lines"), F.count_if(lag > LATE_AFTER_SECONDS).alias("n_late"),
+        F.sum("rating").alias("stars"))
 
 
-def _write_complete(out_dir: str):
+def _sum_micro_batch(accepted_dir: str, out_dir: str):
+    """foreachBatch function: sums up anew every ingest micro-batch that has new files."""
+
     def run(batch: DataFrame, epoch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out_dir}/weekly/epoch={epoch_id}")
+        epochs = [r["epoch"] for r in batch.select("epoch").distinct().collect()]
+        accepted = batch.sparkSession.read.schema(ACCEPTED_SCHEMA).parquet(f"{accepted_dir}/accepted")
+        weekly_sums(accepted.where(F.col("epoch").isin(epochs)), "epoch").write.mode("overwrite") \
+            .option("partitionOverwriteMode", "dynamic").partitionBy("epoch").parquet(f"{out_dir}/weekly")
+
     return run
 
 
 def start_weekly_counts(spark: SparkSession, accepted_dir: str, out_dir: str, checkpoint_dir: str,
                         available_now: bool = True) -> StreamingQuery:
-    """Streams the accepted rows of ``accepted_dir`` into per-week counts under ``out_dir``."""
-    source = spark.readStream.schema(ACCEPTED_SCHEMA).parquet(f"{accepted_dir}/accepted")
-    query = weekly_counts(source).writeStream.outputMode("complete") \
-        .foreachBatch(_write_complete(out_dir)).option("checkpointLocation", checkpoint_dir)
+    """Streams the accepted rows of ``accepted_dir`` into weekly sums under ``out_dir``."""
+    source = spark.readStream.schema(ACCEPTED_SCHEMA).option("ignoreMissingFiles", True) \
+        .parquet(f"{accepted_dir}/accepted")
+    query = source.writeStream.foreachBatch(_sum_micro_batch(accepted_dir, out_dir)) \
+        .option("checkpointLocation", checkpoint_dir)
     query = query.trigger(availableNow=True) if available_now else query.trigger(processingTime="10 seconds")
     return query.start()
 
 
-def latest_weekly_counts(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The complete per-week result of the last finished micro-batch."""
-    weekly = spark.read.parquet(f"{out_dir}/weekly")
-    last = weekly.agg(F.max("epoch").alias("epoch"))
-    return weekly.join(last, "epoch").select("week", "n_lines", "n_late", "mean_rating")
+def weekly_counts(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Lines, late lines and mean rating per week, over all micro-batches so far."""
+    sums = read_if_written(spark, f"{out_dir}/weekly", T.StructType.fromDDL(WEEKLY_SCHEMA))
+    if sums is None:
+        sums = spark.createDataFrame([], WEEKLY_SCHEMA)
+    return sums.groupBy("week").agg(F.sum("n_lines").alias("n_lines"), F.sum("n_late").alias("n_late"),
+                                    (F.sum("stars") / F.sum("n_lines")).alias("mean_rating"))

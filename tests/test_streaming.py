@@ -3,9 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
-import glob
-import os
-import time
+import shutil
 
 from pyspark.sql import functions as F
 
@@ -33,11 +31,7 @@ def _lines(spark):
 
 
 def _land(lines, landing, batches):
-    for b in batches:
-        lines.where(F.col("batch") == b).coalesce(1).write.mode("overwrite").parquet(f"{landing}/batch={b}")
-        stamp = time.time() - 10_000 + b
-        for f in glob.glob(os.path.join(landing, f"batch={b}", "*.parquet")):
-            os.utime(f, (stamp, stamp))
+    lines.where(F.col("batch").isin(batches)).write.mode("append").parquet(landing)
 
 
 def _rows(df):
@@ -57,16 +51,35 @@ def test_stream_equals_daily_job_across_restart(spark, scratch_dir):
     assert sorted(r["line_id"] for r in streamed.collect()) == [2, 3, 6, 7, 10]
 
 
-def test_weekly_counts_stream(spark, scratch_dir):
-    lines = _lines(spark)
-    landing, out = f"{scratch_dir}/landing", f"{scratch_dir}/out"
-    _land(lines, landing, [0, 1, 2])
+def _weeks(df):
+    return {str(r["week"]): (r["n_lines"], r["n_late"], r["mean_rating"]) for r in df.collect()}
+
+
+def test_weekly_counts_survive_a_replayed_micro_batch(spark, scratch_dir):
+    landing, out, weekly = f"{scratch_dir}/landing", f"{scratch_dir}/out", f"{scratch_dir}/weekly"
+    _land(_lines(spark), landing, [0, 1, 2])
     rating_stream.start_rating_stream(spark, landing, out, f"{scratch_dir}/ckpt").awaitTermination()
-    rating_stream.start_weekly_counts(spark, out, f"{scratch_dir}/weekly", f"{scratch_dir}/wckpt").awaitTermination()
-    got = {str(r["week"]): (r["n_lines"], r["n_late"]) for r in
-           rating_stream.latest_weekly_counts(spark, f"{scratch_dir}/weekly").collect()}
-    want = {str(r["week"]): (r["n_lines"], r["n_late"]) for r in
-            rating_stream.weekly_counts(rating_stream.accepted_rows(spark, out)).collect()}
-    assert got == want
-    assert sum(n for n, _ in got.values()) == 5
-    assert sum(late for _, late in got.values()) == 1
+    rating_stream.start_weekly_counts(spark, out, weekly, f"{scratch_dir}/wckpt").awaitTermination()
+    first = _weeks(rating_stream.weekly_counts(spark, weekly))
+    assert sum(n for n, _, _ in first.values()) == 5
+    assert sum(late for _, late, _ in first.values()) == 1
+    # Without its record of the micro-batch, the restarted ingest replays it and writes new files.
+    shutil.copytree(f"{scratch_dir}/ckpt", f"{scratch_dir}/ckpt2", ignore=lambda d, names: [
+        n for n in names if d.endswith("commits")])
+    rating_stream.start_rating_stream(spark, landing, out, f"{scratch_dir}/ckpt2").awaitTermination()
+    rating_stream.start_weekly_counts(spark, out, weekly, f"{scratch_dir}/wckpt").awaitTermination()
+    assert _weeks(rating_stream.weekly_counts(spark, weekly)) == first
+
+
+def test_resumed_ingest_goes_on_after_the_last_group(spark, scratch_dir):
+    lines = _lines(spark)
+    whole = ingest.ingest_rating_batches(spark, lines, f"{scratch_dir}/whole")
+    ingest.ingest_rating_batches(spark, lines, f"{scratch_dir}/parts", max_batches=1)
+    parts = ingest.ingest_rating_batches(spark, lines, f"{scratch_dir}/parts", batches_per_group=1)
+    assert _rows(parts) == _rows(whole)
+    rejected = {(r["line_id"], r["reason"]) for r in spark.read.parquet(f"{scratch_dir}/parts/quarantine").collect()}
+    assert rejected == {(1, "parse"), (4, "parse"), (5, "duplicate"), (8, "range"), (9, "duplicate"), (11, "parse"),
+                        (12, "parse")}
+    counts = {(r["batch"], r["outcome"]): r["n"] for r in spark.read.parquet(f"{scratch_dir}/parts/counts").collect()}
+    assert counts == {(0, "parse"): 2, (0, "accepted"): 2, (1, "duplicate"): 1, (1, "accepted"): 2, (1, "range"): 1,
+                      (2, "duplicate"): 1, (2, "accepted"): 1, (2, "parse"): 2}

@@ -45,7 +45,8 @@ def tile(item: np.ndarray, text: np.ndarray, least_match: int) -> list[tuple[int
     In each round the longest matches of unmarked words are marked, first by
     start in the item, then in the text. Rolling hashes propose the matches and
     the words themselves confirm them. A seed whose words before it match too
-    is part of a longer match and waits until that one is marked.
+    is part of a longer match and waits until that one is marked. Once a round
+    finds no match, the seeds still waiting belong to runs that are too short.
     """
     free_item, free_text = np.ones(len(item), bool), np.ones(len(text), bool)
     starts = defaultdict(list)
@@ -68,6 +69,8 @@ def tile(item: np.ndarray, text: np.ndarray, least_match: int) -> list[tuple[int
             if size >= least_match:
                 left.append((i, j))
                 matches.append((-size, i, j))
+        if not matches:
+            break
         matches.sort()
         for size, i, j in matches:
             if size != matches[0][0]:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections import Counter
 
+import numpy as np
 import samples
 from pyspark.sql import functions as F
 
@@ -36,6 +37,12 @@ def test_reordered_items_leak_and_clean_texts_do_not(spark):
         assert sorted(map(tuple, found)) == [(0, 7, 1.0), (1, 7, 1.0), (6, 10, 1.0)]
 
 
+def test_tiling_ends_when_only_short_runs_are_left():
+    item = np.arange(1, 13, dtype=np.uint64)
+    teaser_and_body = np.concatenate([item[:7], [np.uint64(0)], item[3:]])
+    assert contamination.tile(item, teaser_and_body, 5) == [(3, 8, 9)]
+
+
 def test_mixing_repeats_small_sources_within_the_limit(spark):
     rows = [(i, "a b c d", "big" if i < 3000 else "small" if i < 3900 else None) for i in range(4300)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")

@@ -26,10 +26,18 @@ _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _IP = re.compile(r"[0-9](?<![0-9][0-9])[0-9]*+(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?<![0-9][0-9])(?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-_IBAN = re.compile(r"[A-Z]{2}(?<![A-Z0-9]..)[0-9]{2}(?: ?[A-Z0-9]){11,30}(?![A-Za-z0-9])")
+_IBAN = re.compile(r"[A-Z]{2}(?<![A-Z0-9]..)[0-9]{2}(?=((?: ?[A-Z0-9]){11,30})(?![A-Za-z0-9]))")
 _SSN = re.compile(r"[0-9]{3}(?<![0-9-]...)-[0-9]{2}-[0-9]{4}(?![0-9-])")
 _NOT_DIGIT = re.compile(r"[^0-9]+")
 
+#: Signs of an IBAN, spaces aside, by country.
+IBAN_LENGTHS = {country: length for length, countries in {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST", 26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+    29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+}.items() for country in countries.split()}
+
 CONTEXT_CHARS = 40
 BASE_SCORE = {"email": 0.9, "ip": 0.6, "card": 0.8, "phone": 0.7, "iban": 0.8, "ssn": 0.3}
 CONTEXT_GAIN = 0.3
@@ -65,6 +73,30 @@ def _emails(text: str):
             yield start, after
 
 
+def _accounts(text: str):
+    """(start, end) of every IBAN whose check digits fit.
+
+    Capitals and numbers that follow after a space look like further groups of
+    the account. The country's length tells where it ends; for countries not
+    listed every word end is tried, the farthest first.
+    """
+    after = 0
+    for found in _IBAN.finditer(text):
+        if found.start() < after:
+            continue
+        ends = {}
+        for end in range(found.end(1), found.end(), -1):
+            if end == found.end(1) or text[end] == " ":
+                account = text[found.start():end].replace(" ", "")
+                ends[len(account)] = end, account
+        length = IBAN_LENGTHS.get(found.group()[:2])
+        for size in (length, max(ends)) if length else [n for n in ends if n >= 15]:
+            if size in ends and mod_97(ends[size][1]):
+                after = ends[size][0]
+                yield found.start(), after
+                break
+
+
 def proposals(text: str):
     """(kind, start, end) of every confirmed candidate, kind by kind, leftmost and non-overlapping per kind."""
     if "@" in text:
@@ -82,10 +114,8 @@ def proposals(text: str):
         for found in _PHONE.finditer(text):
             if 9 <= len(_NOT_DIGIT.sub("", found.group())) <= 15:
                 yield "phone", *found.span()
-    for found in _IBAN.finditer(text):
-        account = found.group().replace(" ", "")
-        if len(account) <= 34 and mod_97(account):
-            yield "iban", *found.span()
+    for start, end in _accounts(text):
+        yield "iban", start, end
     for found in _SSN.finditer(text):
         yield "ssn", *found.span()
 

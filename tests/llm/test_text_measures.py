@@ -11,7 +11,7 @@ import pytest
 import samples
 import xxhash
 
-from kinoscope.llm import queries
+from kinoscope.llm import personal_data, queries
 
 WORD = re.compile("[^\x20\x09-\x0d]+")
 
@@ -69,6 +69,19 @@ def test_personal_data_equals_the_plain_patterns(spark, folder):
     assert "iban:5:" in every and "ssn:4:15" in every
 
 
+@pytest.mark.parametrize("text, accounts", [
+    # Invented bank details around the specimen numbers of the standard.
+    ("IBAN DE89 3704 0044 0532 0130 00 BIC: COBADEFFXXX", ["DE89 3704 0044 0532 0130 00"]),
+    ("to DE89370400440532013000 2027 EUR", ["DE89370400440532013000"]),
+    ("DE89 3704 0044 0532 0130 00 GB82 WEST 1234 5698 7654 32 OR", ["DE89 3704 0044 0532 0130 00", "GB82 WEST 1234 5698 7654 32"]),
+    ("REF AB12 3456 7890 123 DE89 3704 0044 0532 0130 00", ["DE89 3704 0044 0532 0130 00"]),
+    ("DE88 3704 0044 0532 0130 00 BIC", []),
+])
+def test_account_numbers_end_before_the_next_word(text, accounts):
+    spans = [s for s in personal_data.find_spans(text) if s["kind"] == "iban"]
+    assert [text[s["start"]:s["end"]] for s in spans] == accounts
+
+
 def test_text_statistics_equal_plain_counts(spark, folder):
     found, texts = rows_of(spark, folder, queries.apply_quality_rules), texts_of(spark, folder)
     assert found.keys() == texts.keys()

@@ -1,12 +1,15 @@
 """Licence notices in texts: exact phrases, and an exact set-similarity join against notice templates.
 
-A line of text matches a template when it holds at least ``threshold`` of the
-template's distinct words. The join is exact without comparing every line
+A block of text matches a template when it holds at least ``threshold`` of the
+template's distinct words. The join is exact without comparing every block
 with every template. Words are ordered by how many documents hold them, rarest
-first. A line that reaches the threshold must share one of a template's first
+first. A block that reaches the threshold must share one of a template's first
 words in that order (prefix filter), must have enough distinct words (length
 filter), and must have enough of the template left after the shared word
-(positional filter). Only lines that pass are compared in full.
+(positional filter). Only blocks that pass are compared in full.
+
+Notices are often wrapped, so blocks do not end with a line. They are the
+surroundings of each such first word, twice as far as the longest template.
 """
 
 from __future__ import annotations
@@ -19,7 +22,8 @@ from operator import and_
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+SIGN = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]"
+WORD = f"{SIGN}+"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 PLACES = "array<struct<start:bigint,label:string>>"
@@ -79,8 +83,15 @@ def _ordered_templates(spark: SparkSession, docs_words: DataFrame, templates, th
     return order, spark.range(1).select(F.inline(F.array(*postings)))
 
 
+def _blocks(words: Column, firsts: list[str], reach: int) -> Column:
+    """The words up to ``reach`` places around every occurrence of one of ``firsts``, across line breaks."""
+    places = F.filter(F.sequence(F.lit(0), F.size(words) - 1), lambda i: F.get(words, i).isin(firsts))
+    return F.transform(places, lambda i: F.slice(words, F.greatest(i - reach, F.lit(0)) + 1,
+                                                 F.least(i, F.lit(reach)) + reach + 1))
+
+
 def template_matches(docs: DataFrame, templates=TEMPLATES, threshold: float = 0.8) -> DataFrame:
-    """(doc_id, label, score) of the best line per document and label that reaches ``threshold``.
+    """(doc_id, label, score) of the best block per document and label that reaches ``threshold``.
 
     ``docs`` has doc_id and the lower-cased text. Templates are parameters, so
     their postings are small enough to broadcast.
@@ -88,11 +99,12 @@ def template_matches(docs: DataFrame, templates=TEMPLATES, threshold: float = 0.
     order, postings = _ordered_templates(docs.sparkSession, docs.select(_words(F.col("text")).alias("words")),
                                          templates, threshold)
     firsts = sorted({r["word"] for r in postings.select("word").collect()})
-    lines = (docs.where(F.col("text").rlike("|".join(firsts)))
-             .select("doc_id", F.explode(F.split("text", "\n")).alias("line"))
-             .where(F.col("line").rlike("|".join(firsts)))
-             .select("doc_id", F.array_intersect(F.array(*map(F.lit, order)), _words(F.col("line"))).alias("words")))
-    shared = lines.select("doc_id", "words", F.posexplode("words").alias("position", "word"))
+    reach = 2 * max(len(re.findall(WORD, notice.lower())) for _, notice in templates)
+    blocks = (docs.where(F.col("text").rlike(f"(?<!{SIGN})(?:{'|'.join(firsts)})(?!{SIGN})"))
+              .select("doc_id", _words(F.col("text")).alias("all"))
+              .select("doc_id", F.explode(_blocks(F.col("all"), firsts, reach)).alias("block"))
+              .select("doc_id", F.array_intersect(F.array(*map(F.lit, order)), "block").alias("words")))
+    shared = blocks.select("doc_id", "words", F.posexplode("words").alias("position", "word"))
     pairs = (shared.join(F.broadcast(postings), "word")
              .where(F.size("words") - F.col("position") >= F.col("need"))
              .withColumn("score", F.size(F.array_intersect("words", "template")) / F.size("template")))
@@ -104,7 +116,7 @@ def scan(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", phrase
     """Licence statements of every document: (doc_id, n_words, places, matches).
 
     ``places`` holds (start, label) of each phrase occurrence, start counted in
-    words from 0. ``matches`` holds (label, score) of each label with a line
+    words from 0. ``matches`` holds (label, score) of each label with a block
     that contains at least ``threshold`` of a template's words. Words are runs
     of digits, letters and non-ASCII signs after lower-casing A to Z. A null
     text has no words. Rows that repeat an id keep their own counts and places

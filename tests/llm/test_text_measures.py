@@ -11,7 +11,7 @@ import pytest
 import samples
 import xxhash
 
-from kinoscope.llm import personal_data, queries
+from kinoscope.llm import licenses, personal_data, queries
 
 WORD = re.compile("[^\x20\x09-\x0d]+")
 
@@ -119,6 +119,19 @@ def test_license_phrases_equal_a_plain_search(spark, folder):
     assert found[creative]["labels"] == "cc-by,cc-by-nc"
 
 
+def license_labels(spark, texts: list[str]) -> list[list[str]]:
+    rows = licenses.scan(samples.documents(spark, texts)).orderBy("doc_id").collect()
+    return [[m["label"] for m in r["matches"]] for r in rows]
+
+
+def test_wrapped_license_notices_are_found(spark):
+    header = ("# Redistribution and use in source and binary forms, with or without\n"
+              "# modification, are permitted provided that the following conditions are met:")
+    far = samples.prose(3, 500)
+    assert license_labels(spark, [header, f"{far}\n{header}\n{far}", header.replace(" ", "\n"), far]) == [
+        ["bsd"], ["bsd"], ["bsd"], []]
+
+
 def plain_fingerprint(text: str | None) -> int:
     words = re.findall("[^\x20\x09-\x0d]+", re.sub("[A-Z]+", lambda m: m.group().lower(), text or ""))
     grams = [" ".join(words[i:i + 3]) for i in range(max(len(words) - 2, 1))] if words else []

@@ -6,7 +6,9 @@ with every template. Words are ordered by how many documents hold them, rarest
 first. A block that reaches the threshold must share one of a template's first
 words in that order (prefix filter), must have enough distinct words (length
 filter), and must have enough of the template left after the shared word
-(positional filter). Only blocks that pass are compared in full.
+(positional filter). Only blocks that pass are compared in full. Short notices
+of different licences share most words, so a block must also hold what tells
+the template from the others, such as "mit" or "nc".
 
 Notices are often wrapped, so blocks do not end with a line. They are the
 surroundings of each such first word, twice as far as the longest template.
@@ -30,17 +32,21 @@ PLACES = "array<struct<start:bigint,label:string>>"
 
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 
-#: Sentences by which texts commonly state their licence, with the licence's label.
+GPL = r" (gnu|general) (\S+ ){0,2}public | gpl "
+
+#: Sentences by which texts commonly state their licence: the licence's label, the sentence, and a pattern of what
+#: tells it from similar sentences of other licences. The pattern is searched in the block's words, one space around each.
+#: An empty word ends the text, so "$" is where a block was cut.
 TEMPLATES = (
-    ("mit", "Released under the MIT License"),
-    ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"),
-    ("apache", "Licensed under the Apache License, Version 2.0"),
-    ("gpl", "This work is licensed under the GNU General Public License, version 3"),
-    ("gpl", "You can redistribute it and/or modify it under the terms of the GNU General Public License"),
-    ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted"),
-    ("mpl", "This Source Code Form is subject to the terms of the Mozilla Public License"),
-    ("cc-by", "Licensed under CC BY 4.0"),
-    ("cc-by-nc", "Licensed under CC BY-NC 4.0"),
+    ("mit", "Released under the MIT License", r" the mit | mit (\S+ ){0,2}licen[cs]e "),
+    ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software", ""),
+    ("apache", "Licensed under the Apache License, Version 2.0", r" apache (\S+ ){0,2}(licen[cs]e|2) "),
+    ("gpl", "This work is licensed under the GNU General Public License, version 3", GPL),
+    ("gpl", "You can redistribute it and/or modify it under the terms of the GNU General Public License", GPL),
+    ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted", ""),
+    ("mpl", "This Source Code Form is subject to the terms of the Mozilla Public License", r" mozilla | mpl "),
+    ("cc-by", "Licensed under CC BY 4.0", r" cc (\d \d )?by (?!nc |$)"),
+    ("cc-by-nc", "Licensed under CC BY-NC 4.0", r" cc (\d \d )?by nc "),
 )
 
 
@@ -67,18 +73,18 @@ def phrase_places(words: Column, phrases: dict[str, str]) -> Column:
 
 def _ordered_templates(spark: SparkSession, docs_words: DataFrame, templates, threshold: float):
     """All template words, rarest first by document count, and the prefix postings as a small table."""
-    sets = [(label, set(re.findall(WORD, notice.lower()))) for label, notice in templates]
-    vocabulary = sorted(set().union(*(words for _, words in sets)))
+    sets = [(label, set(re.findall(WORD, notice.lower())), mark) for label, notice, mark in templates]
+    vocabulary = sorted(set().union(*(words for _, words, _ in sets)))
     counts = {r["word"]: r["n"] for r in docs_words.select(
         F.explode(F.array_intersect("words", F.array(*map(F.lit, vocabulary)))).alias("word"))
         .groupBy("word").agg(F.count("*").alias("n")).collect()}
     order = sorted(vocabulary, key=lambda w: (counts.get(w, 0), w))
     postings = []
-    for label, words in sets:
+    for label, words, mark in sets:
         ranked = sorted(words, key=order.index)
         need = math.ceil(threshold * len(ranked) - 1e-9)
         postings += [F.struct(F.lit(word).alias("word"), F.lit(label).alias("label"), F.lit(need).alias("need"),
-                              F.array(*map(F.lit, ranked)).alias("template"))
+                              F.array(*map(F.lit, ranked)).alias("template"), F.lit(mark).alias("mark"))
                      for word in ranked[:len(ranked) - need + 1]]
     return order, spark.range(1).select(F.inline(F.array(*postings)))
 
@@ -99,16 +105,18 @@ def template_matches(docs: DataFrame, templates=TEMPLATES, threshold: float = 0.
     order, postings = _ordered_templates(docs.sparkSession, docs.select(_words(F.col("text")).alias("words")),
                                          templates, threshold)
     firsts = sorted({r["word"] for r in postings.select("word").collect()})
-    reach = 2 * max(len(re.findall(WORD, notice.lower())) for _, notice in templates)
+    reach = 2 * max(len(re.findall(WORD, notice.lower())) for _, notice, _ in templates)
     blocks = (docs.where(F.col("text").rlike(f"(?<!{SIGN})(?:{'|'.join(firsts)})(?!{SIGN})"))
-              .select("doc_id", _words(F.col("text")).alias("all"))
+              .select("doc_id", F.concat(_words(F.col("text")), F.array(F.lit(""))).alias("all"))
               .select("doc_id", F.explode(_blocks(F.col("all"), firsts, reach)).alias("block"))
-              .select("doc_id", F.array_intersect(F.array(*map(F.lit, order)), "block").alias("words")))
-    shared = blocks.select("doc_id", "words", F.posexplode("words").alias("position", "word"))
+              .select("doc_id", "block", F.array_intersect(F.array(*map(F.lit, order)), "block").alias("words")))
+    shared = blocks.select("doc_id", "block", "words", F.posexplode("words").alias("position", "word"))
     pairs = (shared.join(F.broadcast(postings), "word")
              .where(F.size("words") - F.col("position") >= F.col("need"))
              .withColumn("score", F.size(F.array_intersect("words", "template")) / F.size("template")))
-    return pairs.where(F.col("score") >= threshold - 1e-9).groupBy("doc_id", "label").agg(F.max("score").alias("score"))
+    marked = F.rlike(F.concat(F.lit(" "), F.array_join("block", " "), F.lit(" ")), F.col("mark"))
+    return (pairs.where((F.col("score") >= threshold - 1e-9) & marked)
+            .groupBy("doc_id", "label").agg(F.max("score").alias("score")))
 
 
 def scan(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", phrases: dict[str, str] = PHRASES,

@@ -116,7 +116,7 @@ def test_license_phrases_equal_a_plain_search(spark, folder):
         assert set(got["base_labels"].split(",")) <= set(got["labels"].split(",")) | {""}
         assert 0 <= got["score"] <= 1
     creative = samples.ODD_TEXTS.index("Licensed under CC BY-NC 4.0.")
-    assert found[creative]["labels"] == "cc-by,cc-by-nc"
+    assert found[creative]["labels"] == "cc-by-nc"
 
 
 def license_labels(spark, texts: list[str]) -> list[list[str]]:
@@ -132,6 +132,17 @@ def test_wrapped_license_notices_are_found(spark):
         ["bsd"], ["bsd"], ["bsd"], []]
 
 
+def test_similar_licenses_are_told_apart(spark):
+    far = " ".join(["4"] + ["x"] * 29)
+    texts = {"Licensed under CC BY 4.0": ["cc-by"], "Licensed under CC BY-NC 4.0": ["cc-by-nc"],
+             f"{far} licensed under 4.0: CC BY-NC": ["cc-by-nc"], "Licensed under 4.0: CC BY": ["cc-by"],
+             "Texts: licensed under CC BY 4.0\nImages: licensed under CC BY-NC 4.0": ["cc-by", "cc-by-nc"],
+             "Released under the Apache License": [], "Released under the Apache License. Mit Dank": [],
+             "Released under the MIT License": ["mit"],
+             "Licensed under the MIT License or the Apache License, Version 2.0": ["apache", "mit"]}
+    assert dict(zip(texts, license_labels(spark, list(texts)))) == texts
+
+
 def plain_fingerprint(text: str | None) -> int:
     words = re.findall("[^\x20\x09-\x0d]+", re.sub("[A-Z]+", lambda m: m.group().lower(), text or ""))
     grams = [" ".join(words[i:i + 3]) for i in range(max(len(words) - 2, 1))] if words else []

@@ -38,7 +38,7 @@ GPL = r" (gnu|general) (\S+ ){0,2}public | gpl "
 #: tells it from similar sentences of other licences. The pattern is searched in the block's words, one space around each.
 #: An empty word ends the text, so "$" is where a block was cut.
 TEMPLATES = (
-    ("mit", "Released under the MIT License", r" the mit | mit (\S+ ){0,2}licen[cs]e "),
+    ("mit", "Released under the MIT License", r" under the (terms of the )?mit | mit (\S+ ){0,2}licen[cs]e "),
     ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software", ""),
     ("apache", "Licensed under the Apache License, Version 2.0", r" apache (\S+ ){0,2}(licen[cs]e|2) "),
     ("gpl", "This work is licensed under the GNU General Public License, version 3", GPL),

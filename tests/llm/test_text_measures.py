@@ -138,7 +138,8 @@ def test_similar_licenses_are_told_apart(spark):
              f"{far} licensed under 4.0: CC BY-NC": ["cc-by-nc"], "Licensed under 4.0: CC BY": ["cc-by"],
              "Texts: licensed under CC BY 4.0\nImages: licensed under CC BY-NC 4.0": ["cc-by", "cc-by-nc"],
              "Released under the Apache License": [], "Released under the Apache License. Mit Dank": [],
-             "Released under the MIT License": ["mit"],
+             "Released under the MIT License": ["mit"], "Released under the MIT": ["mit"],
+             "The MIT team released a study of rocks under the sea": [],
              "Licensed under the MIT License or the Apache License, Version 2.0": ["apache", "mit"]}
     assert dict(zip(texts, license_labels(spark, list(texts)))) == texts
 

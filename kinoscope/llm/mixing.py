@@ -6,6 +6,9 @@ bisection, so that no source is repeated too often or the mix reaches an
 entropy. The weights and a token budget say how often each source is passed
 over. Every pass visits a source in blocks, in a new random order; a last,
 partial pass takes blocks until the budget is met.
+
+Tiny sources do not decide the exponent, or one of them would hold all others
+near their natural weight. They are repeated as often as the limit allows.
 """
 
 from __future__ import annotations
@@ -22,12 +25,15 @@ from kinoscope.session import checkpoint
 
 #: A source's documents fall into this many blocks, whatever its size, so a budget is met to about 0.1% of a source.
 BLOCKS = 1024
+#: The smallest sources that together hold this share of all tokens are tiny.
+TINY = 0.01
 TOKEN = r"[^\x20\x09-\x0D]+"
 
 
 @dataclass(frozen=True)
 class Target:
-    """What the mix must meet: at most ``most_passes`` over a source, or at least ``least_entropy`` (in nats)."""
+    """What the mix must meet: at most ``most_passes`` over a source for each pass over the largest one, or at least
+    ``least_entropy`` (in nats)."""
 
     most_passes: float = 2.0
     least_entropy: float | None = None
@@ -38,10 +44,10 @@ def _blocks_of(docs: DataFrame, id_col: str, source_col: str) -> tuple[Column, C
 
 
 def exponent(totals: DataFrame, target: Target, rounds: int = 4, cuts: int = 16) -> float:
-    """The exponent in [0, 1] closest to an equal mix within ``most_passes``, or to the natural mix
-    with ``least_entropy``. Each round narrows the interval ``cuts``-fold with one aggregate."""
+    """The exponent in [0, 1] closest to an equal mix within ``most_passes`` for all but tiny sources, or to
+    the natural mix with ``least_entropy``. Each round narrows the interval ``cuts``-fold with one aggregate."""
     tokens = totals.where("tokens > 0")
-    sizes = tokens.agg(F.sum("tokens"), F.min("tokens"), F.max("tokens")).first()
+    sizes = tokens.agg(F.sum("tokens"), F.percentile("tokens", TINY, F.col("tokens")), F.max("tokens")).first()
     if sizes[0] is None:
         return 1.0
     low, high = 0.0, 1.0
@@ -78,6 +84,9 @@ def plan(docs: DataFrame, target: Target = Target(), budget: int | None = None,
     totals = blocks.groupBy("source").agg(F.sum("tokens").alias("tokens"))
     a = exponent(totals, target)
     raised = F.when(F.col("tokens") > 0, F.pow(F.col("tokens").cast("double"), F.lit(a))).otherwise(0.0)
+    if target.least_entropy is None:
+        largest = totals.agg(F.max("tokens")).first()[0] or 1
+        raised = F.least(raised, F.col("tokens") * (target.most_passes * float(largest) ** (a - 1)))
     sums = totals.agg(F.sum(raised).alias("all"), F.max(F.when(raised > 0, F.col("tokens") / raised)).alias("once")).first()
     all_weights = sums["all"] or 1.0
     size = float(budget) if budget is not None else (sums["once"] or 0.0) * all_weights

@@ -56,6 +56,13 @@ def test_mixing_repeats_small_sources_within_the_limit(spark):
     assert all(0 <= r["mix_position"] <= 1 for r in mixed)
 
 
+def test_a_tiny_source_leaves_the_mix_of_the_others(spark):
+    rows = [(i, "a b c d " * 10, "hot" if i < 3000 else "small") for i in range(3100)] + [(3100, "a", "tiny")]
+    plan = mixing.plan(spark.createDataFrame(rows, "doc_id long, text string, source string"))
+    passes = {r["source"]: round(r["total_passes"], 2) for r in plan.collect()}
+    assert passes == {"hot": 1.0, "small": 2.0, "tiny": 2.0}
+
+
 def test_mixing_reaches_an_entropy_and_a_budget(spark):
     docs = spark.createDataFrame([(i, "a b c", "x" if i % 10 else "y") for i in range(5000)],
                                  "doc_id long, text string, source string")

@@ -10,6 +10,8 @@ share of the item's words that is marked is its coverage.
 
 from __future__ import annotations
 
+import re
+import unicodedata
 from collections import defaultdict
 from functools import partial, reduce
 from itertools import repeat
@@ -21,13 +23,29 @@ from pyspark.sql import functions as F
 from kinoscope.llm.batches import map_texts
 
 _WORDS = bytes(b if b >= 0x80 or chr(b).isalnum() else 0x20 for b in range(256)).lower()
+_MARKS = frozenset(c for c in map(chr, range(0x80, 0x20000)) if unicodedata.category(c)[0] in "PZ")
+#: Scripts without spaces between words: Thai, Lao, Myanmar, Khmer, Tai, Balinese, Javanese, Japanese and Chinese.
+_UNSPACED = re.compile(
+    "[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u1950-\u19ff\u1a20-\u1aaf\u1b00-\u1b7f\u3005-\u3007\u3040-\u312f"
+    "\u31a0-\u31bf\u31f0-\u31ff\u3400-\u4dbf\u4e00-\u9fff\ua980-\ua9ff\uaa60-\uaadf\uf900-\ufaff\uff66-\uff9f"
+    "\U0001b000-\U0001b16f\U00020000-\U0003ffff]+")
 BASE = np.uint64(0x9E3779B97F4A7C15)
 BLOCK_BYTES = 16 * 1024 * 1024
 
 
 def words_of(text: str | None) -> list[bytes]:
-    """Lower-cased words; anything but letters, digits and non-ASCII signs separates them."""
-    return (text or "").lower().encode("utf-8", "replace").translate(_WORDS).split()
+    """Lower-cased words; punctuation, white space and ASCII symbols separate them.
+
+    In scripts without spaces each character is a word.
+    """
+    text = text or ""
+    if not text.isascii():
+        signs = set(text)
+        for mark in signs & _MARKS:
+            text = text.replace(mark, " ")
+        if _UNSPACED.search("".join(signs)):
+            text = _UNSPACED.sub(lambda run: f" {' '.join(run[0])} ", text)
+    return text.lower().encode("utf-8", "replace").translate(_WORDS).split()
 
 
 def rolling_hashes(words: np.ndarray, length: int) -> np.ndarray:

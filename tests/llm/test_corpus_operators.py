@@ -37,6 +37,15 @@ def test_reordered_items_leak_and_clean_texts_do_not(spark):
         assert sorted(map(tuple, found)) == [(0, 7, 1.0), (1, 7, 1.0), (6, 10, 1.0)]
 
 
+def test_items_in_scripts_without_spaces_leak_from_longer_texts(spark):
+    # Made-up sentences.
+    items = ["小猫在红色的屋顶上睡觉，直到月亮升起。", "แมวตัวเล็กนอนอยู่บนหลังคาสีแดง", "«Où dort l’ours ?» – «Sous l’arbre…»"]
+    texts = [f"昨天{items[0][:-1]}！然后下雨了。", f"เมื่อวาน{items[1]}จนถึงเช้า", "Où dort l'ours? Sous l'arbre.", "昨天下雨了，小狗在家。"]
+    table = spark.createDataFrame(list(enumerate(items)), "item_id int, text string")
+    found = contamination.leaks(samples.documents(spark, texts), table).collect()
+    assert sorted(map(tuple, found)) == [(0, 0, 1.0), (1, 1, 1.0), (2, 2, 1.0)]
+
+
 def test_tiling_ends_when_only_short_runs_are_left():
     item = np.arange(1, 13, dtype=np.uint64)
     teaser_and_body = np.concatenate([item[:7], [np.uint64(0)], item[3:]])

@@ -28,10 +28,15 @@ def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keeps the document with the smallest id of each group of near duplicates."""
-    groups = simhash.near_duplicates(docs, shingle=3, radius=3)
-    copies = groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id").distinct()
-    return _documents(_without(docs, copies))
+    """Keeps one row of each group of near duplicates, that with the smallest id; null ids come last.
+
+    Ids can be missing or repeated, so rows are told apart by a number of their own.
+    """
+    rows = checkpoint(_documents(docs).withColumn("row", F.monotonically_increasing_id()), "numbered_documents")
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")
+    groups = simhash.near_duplicates(rows.select(place.alias("place"), "text"), shingle=3, radius=3, id_col="place")
+    copies = groups.where(F.col("doc_id.row") != F.col("component_id.row")).select("doc_id.row")
+    return _documents(rows.join(copies, "row", "left_anti"))
 
 
 def drop_benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

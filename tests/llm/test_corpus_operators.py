@@ -9,6 +9,7 @@ import numpy as np
 import samples
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from kinoscope.llm import chat, contamination, mixing
 
 
@@ -52,6 +53,15 @@ def test_tiling_ends_when_only_short_runs_are_left():
     assert contamination.tile(item, teaser_and_body, 5) == [(3, 8, 9)]
 
 
+def test_one_row_of_each_group_of_copies_stays(spark):
+    a, b, c, d = (samples.prose(i, 60) for i in range(4))
+    rows = [(1, a), (1, a), (1, b), (2, b), (None, c), (None, c), (None, a), (3, d), (None, d)]
+    docs = spark.createDataFrame([(i, t, "en", "s", len(t)) for i, t in rows],
+                                 "doc_id long, text string, lang string, source string, n_chars long")
+    kept = corpus_pipeline.keep_one_of_each(spark, docs, "").select("doc_id", "text").collect()
+    assert Counter(map(tuple, kept)) == Counter([(1, a), (1, b), (None, c), (3, d)])
+
+
 def test_mixing_repeats_small_sources_within_the_limit(spark):
     rows = [(i, "a b c d", "big" if i < 3000 else "small" if i < 3900 else None) for i in range(4300)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")

@@ -6,11 +6,14 @@ labels.parquet or benchmark.parquet.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kinoscope.llm import contamination, grading, language, licenses, mixing, personal_data, repeats, rules, simhash
-from kinoscope.session import checkpoint
+from kinoscope.llm import (contamination, grading, language, licenses, mixing, personal_data, repeats, rules, search, simhash,
+                           token_files)
+from kinoscope.session import checkpoint, fresh_dir
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -122,3 +125,21 @@ def mix_sources(spark: SparkSession, folder: str) -> DataFrame:
     """The training mix: one row per pass over a document, with its place in the reading order."""
     docs = _table(spark, folder, "documents")
     return mixing.mix(docs).select("doc_id", "source", "mix_pass", "mix_weight", "mix_position")
+
+
+def search_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return search.search(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"), k=10)
+
+
+def write_token_ids(spark: SparkSession, folder: str, tokenizer_file: str | None = None, end_id: int = 1) -> DataFrame:
+    """Writes the token ids of all documents to binary files; tells of each document what reads back from them.
+
+    ``tokenizer_file`` is by default the lower-casing tokenizer of the folder that
+    the environment variable TOKENIZER_DIR names.
+    """
+    path = fresh_dir(spark, "token_ids")
+    tokenizer_file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    token_files.write(_table(spark, folder, "documents"), path, tokenizer_file, end_id, separate_words=True)
+    return token_files.read(spark, path).select(
+        "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))

@@ -6,13 +6,17 @@ labels.parquet or benchmark.parquet.
 
 from __future__ import annotations
 
+import hashlib
 import os
+from collections.abc import Iterator
+from itertools import chain
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kinoscope.llm import (contamination, grading, language, licenses, mixing, personal_data, repeats, rules, search, simhash,
-                           token_files)
+from kinoscope.llm import (contamination, grading, language, licenses, mixing, personal_data, prefixes, repeats, rules, search,
+                           simhash, token_files)
 from kinoscope.session import checkpoint, fresh_dir
 
 
@@ -143,3 +147,31 @@ def write_token_ids(spark: SparkSession, folder: str, tokenizer_file: str | None
     token_files.write(_table(spark, folder, "documents"), path, tokenizer_file, end_id, separate_words=True)
     return token_files.read(spark, path).select(
         "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
+def describe_trie(trie: prefixes.Trie) -> DataFrame:
+    """Nodes of a prefix trie, each with a digest of the comma-joined ids of the conversations that end there."""
+    schema = "end_conv_id long, end_depth int, ends_sha256 string"
+    ends = trie.ends.repartition("conv_id", "depth").sortWithinPartitions("conv_id", "depth", "part")
+    digests = ends.select("conv_id", "depth", F.array_join(F.col("ends").cast("array<string>"), ",").alias("ids")).mapInArrow(_digests, schema)
+    joined = trie.nodes.join(digests, (F.col("conv_id") == F.col("end_conv_id")) & (F.col("depth") == F.col("end_depth")), "left")
+    return joined.select("conv_id", F.col("depth").cast("long").alias("depth"), "parent_conv_id", "n_convs", "n_children", "n_leaves",
+                         F.col("saved_chars").alias("saved_tokens"), F.coalesce("ends_sha256", F.sha2(F.lit(""), 256)).alias("ends_sha256"))
+
+
+def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A digest per node; its rows follow each other, and only the state of the digest is kept between them."""
+    node, digest, found = None, None, []
+    for batch in chain(batches, [None]):
+        rows = zip(*(c.to_pylist() for c in batch.columns)) if batch is not None else [(None, None, "")]
+        for *own, ids in rows:
+            if own == node:
+                digest.update(b"," + ids.encode())
+                continue
+            if node is not None:
+                found.append((*node, digest.hexdigest()))
+            node, digest = own, hashlib.sha256(ids.encode())
+        if found:
+            yield pa.RecordBatch.from_arrays(list(map(pa.array, zip(*found), (pa.int64(), pa.int32(), pa.string()))),
+                                             names=["end_conv_id", "end_depth", "ends_sha256"])
+            found = []

@@ -25,6 +25,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from collections.abc import Callable, Iterator
 from itertools import chain
 from pathlib import Path
@@ -47,9 +48,9 @@ RECORD_IDS, FILE_RECORDS = 1 << 18, 32
 #: Text that is encoded at once.
 STEP_BYTES = 4 * 1024 * 1024
 #: Words that a task remembers before it starts anew.
-REMEMBERED = 1 << 20
-#: Punctuation that no letter before it changes.
-CLOSING = tuple(".,;:!?)")
+REMEMBERED = 1 << 21
+#: Letters, then an ASCII sign that starts something else; an apostrophe may belong to the letters.
+LETTERS_FIRST = re.compile(r"([^\W\d_]+)([!-&(-/:-@\[-`{-~].*)", re.DOTALL)
 
 
 def pack(ids: np.ndarray) -> tuple[np.ndarray, bytes]:
@@ -180,8 +181,18 @@ class Encoder:
         self.last[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith(suffix)] if suffix else []] = True
         self._forget()
 
+    @classmethod
+    def of_worker(cls, definition: str, separate_words: bool) -> Encoder:
+        """The encoder of this Python process. Spark gives a process many tasks, so words are seldom new to it."""
+        import tokenizers
+
+        kept, wanted = getattr(tokenizers, "kept_encoder", (None, None)), (definition, separate_words)
+        if kept[0] != wanted:
+            kept = tokenizers.kept_encoder = wanted, cls(definition, separate_words)
+        return kept[1]
+
     def _forget(self) -> None:
-        self.known: dict[str, int] = {}
+        self.words = pa.array([], pa.string())
         self.ids = _Lists(np.zeros(0, np.uint32), np.zeros(0, np.int64))
 
     def _each(self, texts: list[str]) -> _Lists:
@@ -198,17 +209,19 @@ class Encoder:
             # Some letters turn into a letter and a sign when lower-cased, so that a word ends early.
             yield _Lists(ids, np.diff(ends, prepend=0)) if len(ends) == len(part) else self._each(part)
 
-    def _learn(self, words: list[str]) -> None:
-        """Remembers new words; closing punctuation is encoded apart from the letters before it."""
-        cut = [(w[:-1], w[-1]) if w.endswith(CLOSING) and w[:-1].lower().isalpha() else (w, "") for w in words]
-        pieces = set(chain.from_iterable(cut))
+    def _learn(self, new: pa.Array) -> None:
+        """Remembers new words. What follows the letters at their start is encoded apart."""
+        cut = []
+        for word in new.to_pylist():
+            parts = None if word.isalpha() else LETTERS_FIRST.fullmatch(word)
+            cut += parts.groups() if parts and parts[1].lower().isalpha() else (word, "")
+        pieces = set(cut)
         pure = [w for w in pieces if w.isalpha()]
         other = [w for w in pieces if not w.isalpha()]
         found = _Lists.joined([*self._pure(pure), self._each(other)])
         place = {piece: i for i, piece in enumerate(chain(pure, other))}
-        pairs = np.fromiter(map(place.__getitem__, chain.from_iterable(cut)), np.int64, 2 * len(cut))
-        ids = found.take(pairs)
-        self.known.update(zip(words, range(len(self.known), len(self.known) + len(words))))
+        ids = found.take(np.fromiter(map(place.__getitem__, cut), np.int64, len(cut)))
+        self.words = pa.concat_arrays([self.words, new])
         self.ids = _Lists.joined([self.ids, _Lists(ids.values, ids.sizes.reshape(-1, 2).sum(axis=1))])
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -218,13 +231,15 @@ class Encoder:
             return ids.values, ids.sizes
         cut = pc.split_pattern(pc.replace_substring(texts, "\n", " "), " ")
         words = cut.flatten().dictionary_encode()
-        distinct = words.dictionary.to_pylist()
-        if len(self.known) > REMEMBERED:
+        if len(self.words) > REMEMBERED:
             self._forget()
-        if new := [w for w in distinct if w not in self.known]:
-            self._learn(new)
-        places = np.fromiter(map(self.known.__getitem__, distinct), np.int64, len(distinct))[np.asarray(words.indices)]
-        ids = self.ids.take(places)
+        places = pc.index_in(words.dictionary, self.words)
+        if places.null_count:
+            known = len(self.words)
+            self._learn(words.dictionary.filter(places.is_null()))
+            places = np.asarray(places.fill_null(-1)).copy()
+            places[places < 0] = np.arange(known, len(self.words))
+        ids = self.ids.take(np.asarray(places)[np.asarray(words.indices)])
         ends = np.concatenate([[0], np.cumsum(ids.sizes)])
         return ids.values, np.diff(ends[np.concatenate([[0], np.cumsum(np.asarray(cut.value_lengths()))])])
 
@@ -239,7 +254,7 @@ def write(docs: DataFrame, path: str, tokenizer_file: str, end_id: int, separate
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, number = Encoder(definition, separate_words), TaskContext.get().partitionId(), 0
+        encoder, part, number = Encoder.of_worker(definition, separate_words), TaskContext.get().partitionId(), 0
         docs, ids, n = [], [], 0
         for batch in chain.from_iterable(map(_small, batches)):
             found, sizes = encoder.encode(batch.column(1).fill_null(""))

@@ -18,14 +18,18 @@ from __future__ import annotations
 
 import math
 import re
+from dataclasses import dataclass
 from functools import reduce
-from operator import and_
+from operator import and_, or_
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kinoscope.session import checkpoint
+
 SIGN = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]"
 WORD = f"{SIGN}+"
+BETWEEN = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 PLACES = "array<struct<start:bigint,label:string>>"
@@ -51,7 +55,7 @@ TEMPLATES = (
 
 
 def _words(text: Column) -> Column:
-    return F.regexp_extract_all(text, F.lit(WORD), F.lit(0))
+    return F.array_remove(F.split(text, BETWEEN), "")
 
 
 def _place(words: Column, parts: list[str], label: str) -> Column:
@@ -71,44 +75,70 @@ def phrase_places(words: Column, phrases: dict[str, str]) -> Column:
     return F.concat(none, *found)
 
 
-def _ordered_templates(spark: SparkSession, docs_words: DataFrame, templates, threshold: float):
+@dataclass(frozen=True)
+class _Template:
+    label: str
+    words: frozenset[str]
+    mark: str
+    need: int
+    length: int
+
+
+def _read(templates, threshold: float) -> list[_Template]:
+    lists = [(label, re.findall(WORD, notice.lower()), mark) for label, notice, mark in templates]
+    return [_Template(label, frozenset(words), mark, math.ceil(threshold * len(set(words)) - 1e-9), len(words))
+            for label, words, mark in lists]
+
+
+def _strings(words) -> Column:
+    return F.array(*map(F.lit, sorted(words)))
+
+
+def _word_table(docs: DataFrame, phrases: dict[str, str], templates: list[_Template]) -> DataFrame:
+    """What one pass over the texts tells: (doc_id, n_words, places, held, words).
+
+    ``held`` are the template words in the text. Only where they are enough for some
+    template can a block match it, so only there ``words``, all words of the text, is kept.
+    """
+    enough = reduce(or_, (F.size(F.array_intersect("held", _strings(t.words))) >= t.need for t in templates))
+    found = docs.select("doc_id", _words(F.col("text")).alias("words")).select(
+        "doc_id", F.size("words").cast("long").alias("n_words"), phrase_places(F.col("words"), phrases).alias("places"),
+        F.array_intersect("words", _strings(frozenset().union(*(t.words for t in templates)))).alias("held"), "words")
+    return checkpoint(found.withColumn("words", F.when(enough, F.col("words"))), "license_words")
+
+
+def _ordered_templates(table: DataFrame, templates: list[_Template]):
     """All template words, rarest first by document count, and the prefix postings as a small table."""
-    sets = [(label, set(re.findall(WORD, notice.lower())), mark) for label, notice, mark in templates]
-    vocabulary = sorted(set().union(*(words for _, words, _ in sets)))
-    counts = {r["word"]: r["n"] for r in docs_words.select(
-        F.explode(F.array_intersect("words", F.array(*map(F.lit, vocabulary)))).alias("word"))
-        .groupBy("word").agg(F.count("*").alias("n")).collect()}
+    vocabulary = frozenset().union(*(t.words for t in templates))
+    counts = dict(table.select(F.explode("held").alias("word")).groupBy("word").count().collect())
     order = sorted(vocabulary, key=lambda w: (counts.get(w, 0), w))
     postings = []
-    for label, words, mark in sets:
-        ranked = sorted(words, key=order.index)
-        need = math.ceil(threshold * len(ranked) - 1e-9)
-        postings += [F.struct(F.lit(word).alias("word"), F.lit(label).alias("label"), F.lit(need).alias("need"),
-                              F.array(*map(F.lit, ranked)).alias("template"), F.lit(mark).alias("mark"))
-                     for word in ranked[:len(ranked) - need + 1]]
-    return order, spark.range(1).select(F.inline(F.array(*postings)))
+    for t in templates:
+        ranked = sorted(t.words, key=order.index)
+        postings += [F.struct(F.lit(word).alias("word"), F.lit(t.label).alias("label"), F.lit(t.need).alias("need"),
+                              F.array(*map(F.lit, ranked)).alias("template"), F.lit(t.mark).alias("mark"))
+                     for word in ranked[:len(ranked) - t.need + 1]]
+    return order, table.sparkSession.range(1).select(F.inline(F.array(*postings)))
 
 
-def _blocks(words: Column, firsts: list[str], reach: int) -> Column:
-    """The words up to ``reach`` places around every occurrence of one of ``firsts``, across line breaks."""
-    places = F.filter(F.sequence(F.lit(0), F.size(words) - 1), lambda i: F.get(words, i).isin(firsts))
-    return F.transform(places, lambda i: F.slice(words, F.greatest(i - reach, F.lit(0)) + 1,
-                                                 F.least(i, F.lit(reach)) + reach + 1))
+def _around(words: Column, i: Column, reach: int) -> Column:
+    """The words up to ``reach`` places around place ``i``, across line breaks."""
+    return F.slice(words, F.greatest(i - reach, F.lit(0)) + 1, F.least(i, F.lit(reach)) + reach + 1)
 
 
-def template_matches(docs: DataFrame, templates=TEMPLATES, threshold: float = 0.8) -> DataFrame:
+def _template_matches(table: DataFrame, templates: list[_Template], threshold: float) -> DataFrame:
     """(doc_id, label, score) of the best block per document and label that reaches ``threshold``.
 
-    ``docs`` has doc_id and the lower-cased text. Templates are parameters, so
-    their postings are small enough to broadcast.
+    Templates are parameters, so their postings are small enough to broadcast.
     """
-    order, postings = _ordered_templates(docs.sparkSession, docs.select(_words(F.col("text")).alias("words")),
-                                         templates, threshold)
+    order, postings = _ordered_templates(table, templates)
     firsts = sorted({r["word"] for r in postings.select("word").collect()})
-    reach = 2 * max(len(re.findall(WORD, notice.lower())) for _, notice, _ in templates)
-    blocks = (docs.where(F.col("text").rlike(f"(?<!{SIGN})(?:{'|'.join(firsts)})(?!{SIGN})"))
-              .select("doc_id", F.concat(_words(F.col("text")), F.array(F.lit(""))).alias("all"))
-              .select("doc_id", F.explode(_blocks(F.col("all"), firsts, reach)).alias("block"))
+    reach = 2 * max(t.length for t in templates)
+    places = F.filter(F.sequence(F.lit(0), F.size("all") - 1), lambda i: F.get("all", i).isin(firsts))
+    # Blocks are cut one by one from the places, so a text that repeats such a word never holds all of them at once.
+    blocks = (table.where("words is not null").select("doc_id", F.concat("words", F.array(F.lit(""))).alias("all"))
+              .select("doc_id", "all", F.explode(places).alias("place"))
+              .select("doc_id", _around(F.col("all"), F.col("place"), reach).alias("block"))
               .select("doc_id", "block", F.array_intersect(F.array(*map(F.lit, order)), "block").alias("words")))
     shared = blocks.select("doc_id", "block", "words", F.posexplode("words").alias("position", "word"))
     pairs = (shared.join(F.broadcast(postings), "word")
@@ -132,11 +162,11 @@ def scan(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", phrase
     """
     low = docs.select(F.col(id_col).alias("doc_id"),
                       F.translate(F.coalesce(F.col(text_col), F.lit("")), UPPER, LOWER).alias("text"))
-    matches = (template_matches(low, templates, threshold).groupBy("doc_id")
+    sets = _read(templates, threshold)
+    table = _word_table(low, phrases, sets)
+    matches = (_template_matches(table, sets, threshold).groupBy("doc_id")
                .agg(F.array_sort(F.collect_list(F.struct("label", "score"))).alias("matches"))
                .withColumnRenamed("doc_id", "match_id"))
-    counted = low.select("doc_id", _words(F.col("text")).alias("words")).select(
-        "doc_id", F.size("words").cast("long").alias("n_words"), phrase_places(F.col("words"), phrases).alias("places"))
-    return (counted.join(matches, F.col("doc_id").eqNullSafe(F.col("match_id")), "left")
+    return (table.join(matches, F.col("doc_id").eqNullSafe(F.col("match_id")), "left")
             .select("doc_id", "n_words", "places",
                     F.coalesce("matches", F.array().cast("array<struct<label:string,score:double>>")).alias("matches")))

@@ -7,8 +7,10 @@ entropy. The weights and a token budget say how often each source is passed
 over. Every pass visits a source in blocks, in a new random order; a last,
 partial pass takes blocks until the budget is met.
 
-Tiny sources do not decide the exponent, or one of them would hold all others
-near their natural weight. They are repeated as often as the limit allows.
+No source is repeated more often than the limit allows, whatever the exponent. The
+exponent is the smallest at which these caps take next to nothing from the mix. So a
+tiny source, from which a cap takes little, cannot hold all others near their natural
+weight, and the mix changes smoothly with the sizes of its sources.
 """
 
 from __future__ import annotations
@@ -25,8 +27,8 @@ from kinoscope.session import checkpoint
 
 #: A source's documents fall into this many blocks, whatever its size, so a budget is met to about 0.1% of a source.
 BLOCKS = 1024
-#: The smallest sources that together hold this share of all tokens are tiny.
-TINY = 0.01
+#: What the caps on single sources may take from the mix, as a share of all tokens.
+CUT = 0.01
 TOKEN = r"[^\x20\x09-\x0D]+"
 
 
@@ -44,21 +46,22 @@ def _blocks_of(docs: DataFrame, id_col: str, source_col: str) -> tuple[Column, C
 
 
 def exponent(totals: DataFrame, target: Target, rounds: int = 4, cuts: int = 16) -> float:
-    """The exponent in [0, 1] closest to an equal mix within ``most_passes`` for all but tiny sources, or to
-    the natural mix with ``least_entropy``. Each round narrows the interval ``cuts``-fold with one aggregate."""
+    """The exponent in [0, 1] closest to an equal mix at which the cap of ``most_passes`` cuts off no more than ``CUT``,
+    or closest to the natural mix with ``least_entropy``. Each round narrows the interval ``cuts``-fold with one aggregate."""
     tokens = totals.where("tokens > 0")
-    sizes = tokens.agg(F.sum("tokens"), F.percentile("tokens", TINY, F.col("tokens")), F.max("tokens")).first()
-    if sizes[0] is None:
+    total, largest = tokens.agg(F.sum("tokens"), F.max("tokens")).first()
+    if total is None:
         return 1.0
     low, high = 0.0, 1.0
     for _ in range(rounds):
         tries = [low + (high - low) * i / cuts for i in range(cuts + 1)]
         if target.least_entropy is None:
-            fits = [(sizes[2] / sizes[1]) ** (1 - a) <= target.most_passes + 1e-9 for a in tries]
-            first = fits.index(True) if True in fits else cuts
+            above = lambda a: F.greatest(F.pow(largest / F.col("tokens"), F.lit(1 - a)) - target.most_passes, F.lit(0.0))
+            cut = tokens.agg(*(F.sum(F.col("tokens") * above(a)) for a in tries)).first()
+            first = next((i for i, c in enumerate(cut) if c <= CUT * total), cuts)
             low, high = tries[max(first - 1, 0)], tries[first]
         else:
-            share = F.col("tokens") / float(sizes[0])
+            share = F.col("tokens") / float(total)
             sums = tokens.agg(*(f(F.pow(share, F.lit(a))).alias(f"{n}{i}") for i, a in enumerate(tries)
                                 for n, f in (("z", F.sum), ("s", lambda p: F.sum(p * F.log(share)))))).first()
             entropy = [float(math.log(sums[f"z{i}"]) - a * sums[f"s{i}"] / sums[f"z{i}"]) for i, a in enumerate(tries)]
@@ -117,12 +120,12 @@ def mix(docs: DataFrame, target: Target = Target(), budget: int | None = None, i
     planned = checkpoint(plan(docs, target, budget, id_col, text_col, source_col, seed)
                          .select(F.struct("*").alias("mix_plan")), "mix_plan")
     source, block = _blocks_of(docs, id_col, source_col)
-    rows = docs.drop("mix_pass", "mix_weight", "mix_position").withColumn("mix_block", block)
-    joined = lookup_join(rows, planned, source.eqNullSafe(F.col("mix_plan.source"))
+    kept = [c for c in docs.columns if c not in ("mix_pass", "mix_weight", "mix_position")]
+    rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in kept)).alias("mix_row"), source.alias("mix_source"), block.alias("mix_block"))
+    joined = lookup_join(rows, planned, F.col("mix_source").eqNullSafe(F.col("mix_plan.source"))
                          & (F.col("mix_block") == F.col("mix_plan.block")), "inner", measure(planned))
     passes = F.filter(F.sequence(F.lit(0), F.col("mix_plan.passes")), lambda i: i < F.col("mix_plan.passes"))
-    place = _place(source, F.col("mix_block"), F.col("mix_pass"), seed)
-    return (joined.withColumn("mix_pass", F.explode(passes)).withColumns({
-        "mix_weight": F.col("mix_plan.weight"),
-        "mix_position": F.least((F.col("mix_pass") + place) / F.col("mix_plan.total_passes"), F.lit(1.0))})
-        .drop("mix_block", "mix_plan"))
+    place = _place(F.col("mix_source"), F.col("mix_block"), F.col("mix_pass"), seed)
+    return joined.withColumn("mix_pass", F.explode(passes)).select(
+        "mix_row.*", "mix_pass", F.col("mix_plan.weight").alias("mix_weight"),
+        F.least((F.col("mix_pass") + place) / F.col("mix_plan.total_passes"), F.lit(1.0)).alias("mix_position"))

@@ -12,7 +12,7 @@ from collections.abc import Iterator
 from itertools import chain
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kinoscope.llm import (contamination, grading, language, licenses, mixing, personal_data, prefixes, repeats, rules, search,
@@ -119,9 +119,14 @@ def find_contamination(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def with_leaks(docs: DataFrame, leaks: DataFrame) -> DataFrame:
-    """``docs`` with a struct ``leaked``: the number of leaked items and the best covered one, or null."""
-    best = leaks.groupBy(F.col("doc_id").alias("leaked_id")).agg(F.struct(
-        F.count("*").alias("n_items"), F.max_by(F.struct("item_id", "coverage"), "coverage").alias("best")).alias("leaked"))
+    """``docs`` with a struct ``leaked``: the number of different leaked items and the best covered one, or null.
+
+    Of equally covered items the smallest id is named. Repeated rows count once.
+    """
+    best = F.max_by(F.struct("item_id", "coverage"), F.struct("coverage", F.col("item_id").isNotNull(), -F.col("place")))
+    ranked = leaks.distinct().withColumn("place", F.row_number().over(Window.partitionBy("doc_id").orderBy("item_id")))
+    best = ranked.groupBy(F.col("doc_id").alias("leaked_id")).agg(F.struct(
+        F.count("*").alias("n_items"), best.alias("best")).alias("leaked"))
     return docs.join(best, F.col("doc_id").eqNullSafe(F.col("leaked_id")), "left").drop("leaked_id")
 
 

@@ -10,7 +10,7 @@ import samples
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from kinoscope.llm import chat, contamination, mixing
+from kinoscope.llm import chat, contamination, mixing, queries
 
 
 def test_chat_events_fold_and_read_back(spark):
@@ -90,3 +90,30 @@ def test_mixing_reaches_an_entropy_and_a_budget(spark):
     entropy = -sum(w * math.log(w) for w in weights)
     assert 0.6 - 1e-3 <= entropy <= 0.61
     assert abs(3 * mixed.count() - 6000) < 120
+
+
+def test_mix_changes_smoothly_with_source_sizes(spark):
+    def passes(third: int) -> dict:
+        sizes = spark.createDataFrame([("hot", 6000), ("middle", 600), ("small", third)], "source string, n int")
+        docs = sizes.select("source", F.explode(F.sequence(F.lit(1), "n")).alias("doc_id"), F.lit("a b c").alias("text"))
+        planned = mixing.plan(docs.select(F.concat("source", "doc_id").alias("doc_id"), "source", "text"))
+        return {r.source: r.total_passes for r in planned.select("source", "total_passes").distinct().collect()}
+
+    before, after = passes(66), passes(67)
+    assert before["middle"] > 1.5 and max(before.values()) <= 2.0 + 1e-6
+    assert all(abs(after[s] / before[s] - 1) < 0.01 for s in before)
+
+
+def test_mix_keeps_columns_with_clashing_names(spark):
+    docs = samples.documents(spark, ["a b", "c"]).withColumns({"mix_plan": F.lit(1), "mix_block": F.lit(2), "mix_source": F.lit(3), "weight": F.lit(4)})
+    mixed = mixing.mix(docs)
+    assert mixed.columns == docs.columns + ["mix_pass", "mix_weight", "mix_position"]
+    assert {(r.mix_plan, r.mix_block, r.mix_source, r.weight) for r in mixed.collect()} == {(1, 2, 3, 4)}
+
+
+def test_leaks_count_items_once_and_break_ties_by_item(spark):
+    docs = spark.createDataFrame([(1,), (1,), (None,), (2,)], "doc_id long")
+    found = [(1, 9, 0.9), (1, 9, 0.9), (1, 4, 0.9), (1, 5, 0.8), (None, 3, 1.0), (None, None, 1.0)]
+    leaks = spark.createDataFrame(found, "doc_id long, item_id long, coverage double")
+    rows = queries.with_leaks(docs, leaks).select("doc_id", "leaked.n_items", "leaked.best.item_id").collect()
+    assert sorted(map(tuple, rows), key=str) == [(1, 3, 4), (1, 3, 4), (2, None, None), (None, 2, 3)]

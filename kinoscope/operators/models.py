@@ -69,7 +69,6 @@ class ChainFit:
     version: list[list[int]]
     invalid: DataFrame | None = None   # (f, k) candidates whose smoother gave a null anywhere
     n_candidates: int = 0
-    shrunk: list[bool] = field(default_factory=list)
     _extra: dict = field(default_factory=dict)
 
     def effect_column(self, j: int, k: int) -> str:
@@ -130,8 +129,8 @@ def _stored(df: DataFrame, key: str, n_versions: int) -> EffectTable:
 def fit_chain(train: DataFrame, candidates: list[list[Step]], known: DataFrame | None = None) -> ChainFit:
     """Fits every candidate chain on ``train`` (columns f, rating and the effect keys).
 
-    Smoothed effects are evaluated at every key of ``known``, which holds
-    ``train`` and possibly more rows; by default at the keys of ``train``.
+    Effects are given for every key of ``known``, which holds ``train`` and
+    possibly more rows; by default for the keys of ``train``.
     """
     version = _versions(candidates)
     keys = [s.key for s in candidates[0]]
@@ -148,8 +147,11 @@ def fit_chain(train: DataFrame, candidates: list[list[Step]], known: DataFrame |
             agg = rows.groupBy(GROUP, key).agg(
                 F.count(F.lit(1)).alias("_n"),
                 *[F.sum(_residual(tables, version, j, p)).alias(f"_s{p}") for p in distinct_parents])
-            effects = [(F.col(f"_s{parents[v]}") / (F.col("_n") + F.lit(float(steps_j[v].lam)))).alias(f"_e{j}_{v}")
-                       for v in sorted(parents)]
+            if known is not None:
+                # A key whose rows were all left out of fitting has the shrunk mean of no residuals, 0.
+                agg = agg.join(known.where(F.col(key).isNotNull()).select(GROUP, key).distinct(), [GROUP, key], "full")
+            mean = lambda v: F.col(f"_s{parents[v]}") / (F.col("_n") + F.lit(float(steps_j[v].lam)))
+            effects = [(mean(v) if known is None else F.coalesce(mean(v), F.lit(0.0))).alias(f"_e{j}_{v}") for v in sorted(parents)]
             tables.append(_stored(agg.select(GROUP, key, F.col("_n").alias("n"), *effects), key, len(parents)))
         else:
             means = rows.groupBy(GROUP, key).agg(
@@ -192,22 +194,17 @@ def fit_chain(train: DataFrame, candidates: list[list[Step]], known: DataFrame |
             union = union.unionByName(p)
         invalid = union.join(F.broadcast(kmap), ["step", "setting"]).groupBy(GROUP, "k") \
             .agg(F.max("_bad").alias("_bad"))
-    return ChainFit(keys, mu, tables, version, invalid, len(candidates),
-                    [isinstance(step, Shrink) for step in candidates[0]])
+    return ChainFit(keys, mu, tables, version, invalid, len(candidates))
 
 
 def predict_chain(fit: ChainFit, rows: DataFrame) -> DataFrame:
-    """Adds pred0..pred{K-1}; a prediction is null when a smoothed effect is missing.
-
-    An item or user without fitted rows has the shrunk mean of no residuals, 0.
-    """
+    """Adds pred0..pred{K-1}; a prediction is null when the model does not know one of the row's keys."""
     out = _attach(rows, fit.mu, fit.tables, how="left")
     preds = []
     for k in range(fit.n_candidates):
         expr = F.col("_mu")
         for j in range(len(fit.tables)):
-            effect = F.col(fit.effect_column(j, k))
-            expr = expr + (F.coalesce(effect, F.lit(0.0)) if fit.shrunk[j] else effect)
+            expr = expr + F.col(fit.effect_column(j, k))
         preds.append(expr.alias(f"pred{k}"))
     keep = [c for c in rows.columns]
     return out.select(*keep, *preds)

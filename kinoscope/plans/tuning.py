@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinoscope.functions import columns as fn
-from kinoscope.operators import enrich, models, splits, tuning
+from kinoscope.operators import enrich, models, ranking, splits, tuning
 from kinoscope.operators.models import GROUP, Shrink, Smooth
 from kinoscope.plans import base
 from kinoscope.plans import modeling
@@ -306,7 +306,7 @@ def model_leaderboard(spark: SparkSession, folder: str, out_dir: str | None = No
     tuned = []
     for step, method, curve, describe in curves:
         row = tuning.best_row(curve)
-        tuned.append((step, method, "cv", float(row["rmse"]) if row else None, describe(row) if row else None))
+        tuned.append((step, method, "cv", row["rmse"] if row else None, describe(row) if row else None))
     part2 = spark.createDataFrame(tuned, "step int, method string, evaluated_on string, rmse double, params string")
     _write_model(study, out_dir)
     p = study.params
@@ -319,6 +319,14 @@ def model_leaderboard(spark: SparkSession, folder: str, out_dir: str | None = No
     return spark.read.parquet(f"{out_dir}/leaderboard")
 
 
+def item_scores(study: Study) -> DataFrame:
+    """(item_id, item_score): b_year + b_item of every catalogue item that has both effects."""
+    items = enrich.catalogue(tables.movies(study.spark, study.folder)).select("item_id", fn.release_year("title").alias("year"))
+    items = items.join(study.effects_of("item", "item_id", "b_item"), "item_id") \
+        .join(study.effects_of("year", "year", "b_year").withColumn("year", F.col("year").cast("int")), "year")
+    return items.select("item_id", (F.col("b_item") + F.col("b_year")).alias("item_score")).where("item_score is not null")
+
+
 def top_n_recommendations(spark: SparkSession, folder: str, n: int = TOP_N,
                           out_dir: str | None = None) -> DataFrame:
     """Each dev user's n best unrated catalogue items under the final model.
@@ -326,44 +334,17 @@ def top_n_recommendations(spark: SparkSession, folder: str, n: int = TOP_N,
     The score is mu + b_week(latest week) + b_year + b_item + b_user, and
     only b_year + b_item varies between items, so one global item order
     serves every user: a user's answer is the first n items of that order
-    the user has not rated. Each user needs at most the first n + r items,
-    r being the user's rated candidates, so the pairs scored grow with the
-    ratings, never with users times items.
+    the user has not rated.
     """
     out_dir = out_dir or fresh_dir(spark, "recommendations")
     study = Study.of(spark, folder)
-    items = enrich.catalogue(tables.movies(spark, folder)).select("item_id", fn.release_year("title").alias("year"))
-    items = items.join(study.effects_of("item", "item_id", "b_item"), "item_id") \
-        .join(study.effects_of("year", "year", "b_year").withColumn("year", F.col("year").cast("int")), "year")
-    scores = checkpoint(items.select("item_id", (F.col("b_item") + F.col("b_year")).alias("item_score")),
-                        "item_scores")
-    rated = study.dev.select("user_id", "item_id").join(scores.select("item_id"), "item_id")
-    per_user = checkpoint(rated.groupBy("user_id").agg(F.count(F.lit(1)).alias("_r")), "rated_candidates")
-    # No user reaches past position n + (most rated candidates of one user), so only
-    # that many items are ordered: a distributed top-k, then positions within it.
-    depth = n + int(per_user.agg(F.coalesce(F.max("_r"), F.lit(0))).first()[0])
-    top = scores.orderBy(F.col("item_score").desc(), F.col("item_id").asc()).limit(depth)
-    ranked = checkpoint(top.withColumn("pos", F.row_number().over(_global_order()))
-                        .select("pos", "item_id", "item_score"), "item_order")
-    n_items = ranked.count()
+    scores = checkpoint(item_scores(study), "item_scores")
+    rated = study.dev.select("user_id", "item_id").join(scores, "item_id", "left_semi")
+    top = ranking.first_unrated(study.effects_of("user", "user_id", "b_user"), rated,
+                                ranking.positions(scores, F.col("item_score").desc(), F.col("item_id").asc()), n)
     latest_week = study.effects_of("week", "week_day", "b_week").orderBy(F.col("week_day").desc()).limit(1)
-    users = study.effects_of("user", "user_id", "b_user")
-    need = users.join(per_user, "user_id", "left").select(
-        "user_id", "b_user", F.least(F.lit(n) + F.coalesce("_r", F.lit(0)), F.lit(n_items)).alias("_need"))
-    slots = need.where(F.col("_need") > 0).select("user_id", "b_user",
-                                                  F.explode(F.sequence(F.lit(1), F.col("_need"))).alias("pos"))
-    candidates = slots.join(ranked, "pos").join(rated, ["user_id", "item_id"], "left_anti")
-    from pyspark.sql import Window
-    per_user_order = Window.partitionBy("user_id").orderBy("pos")
-    top = candidates.withColumn("rank", F.row_number().over(per_user_order)).where(F.col("rank") <= n)
     scored = top.crossJoin(F.broadcast(study.mu)).crossJoin(F.broadcast(latest_week.select("b_week")))
     out = scored.select("user_id", F.col("rank").cast("int").alias("rank"), "item_id",
                         (F.col("mu") + F.col("b_week") + F.col("item_score") + F.col("b_user")).alias("score"))
     out.write.parquet(f"{out_dir}/recommendations")
     return spark.read.parquet(f"{out_dir}/recommendations")
-
-
-def _global_order():
-    """Order of the top items; used only over the bounded top-k."""
-    from pyspark.sql import Window
-    return Window.orderBy(F.col("item_score").desc(), F.col("item_id").asc())

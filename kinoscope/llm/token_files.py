@@ -48,7 +48,7 @@ RECORD_IDS, FILE_RECORDS = 1 << 18, 32
 #: Text that is encoded at once.
 STEP_BYTES = 4 * 1024 * 1024
 #: Words that a task remembers before it starts anew.
-REMEMBERED = 1 << 21
+REMEMBERED = 1 << 20
 #: Letters, then an ASCII sign that starts something else; an apostrophe may belong to the letters.
 LETTERS_FIRST = re.compile(r"([^\W\d_]+)([!-&(-/:-@\[-`{-~].*)", re.DOTALL)
 
@@ -145,11 +145,11 @@ def _records(content: bytes) -> Iterator[tuple[int, int, int, Callable[[], tuple
 
 
 class _Lists:
-    """Lists of ids, stored one after the other."""
+    """Lists of ids, stored one after the other; fewer than 2^31 ids."""
 
     def __init__(self, values: np.ndarray, sizes: np.ndarray):
-        self.values, self.sizes = values, sizes
-        self.starts = np.cumsum(sizes) - sizes
+        self.values, self.sizes = values, sizes.astype(np.int32)
+        self.starts = np.cumsum(self.sizes, dtype=np.int32) - self.sizes
 
     @classmethod
     def joined(cls, parts: list[_Lists]) -> _Lists:
@@ -157,8 +157,9 @@ class _Lists:
 
     def take(self, places: np.ndarray) -> _Lists:
         sizes = self.sizes[places]
-        ends = np.cumsum(sizes)
-        at = np.repeat(self.starts[places] - ends + sizes, sizes) + np.arange(ends[-1] if len(ends) else 0)
+        ends = np.cumsum(sizes, dtype=np.int32)
+        at = np.repeat(self.starts[places] - ends + sizes, sizes)
+        at += np.arange(len(at), dtype=np.int32)
         return _Lists(self.values[at], sizes)
 
 
@@ -268,6 +269,7 @@ def write(docs: DataFrame, path: str, tokenizer_file: str, end_id: int, separate
                 docs, ids, n, number = [], [], 0, number + 1
         if docs:
             yield _record(part, number, docs, np.concatenate(ids))
+        pa.default_memory_pool().release_unused()
 
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     order = F.col("doc_id"), F.xxhash64("text")

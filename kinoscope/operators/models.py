@@ -18,6 +18,7 @@ number of Spark jobs does not grow with the number of candidates.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
@@ -126,11 +127,11 @@ def _stored(df: DataFrame, key: str, n_versions: int) -> EffectTable:
     return EffectTable(key, df, measure(df), n_versions)
 
 
-def fit_chain(train: DataFrame, candidates: list[list[Step]], known: DataFrame | None = None) -> ChainFit:
+def fit_chain(train: DataFrame, candidates: list[list[Step]], known: Callable[[str], DataFrame] | None = None) -> ChainFit:
     """Fits every candidate chain on ``train`` (columns f, rating and the effect keys).
 
-    Effects are given for every key of ``known``, which holds ``train`` and
-    possibly more rows; by default for the keys of ``train``.
+    ``known(key)`` gives the distinct (f, key) that the model is to have an effect for, at least those of
+    ``train``; by default these are all.
     """
     version = _versions(candidates)
     keys = [s.key for s in candidates[0]]
@@ -149,7 +150,7 @@ def fit_chain(train: DataFrame, candidates: list[list[Step]], known: DataFrame |
                 *[F.sum(_residual(tables, version, j, p)).alias(f"_s{p}") for p in distinct_parents])
             if known is not None:
                 # A key whose rows were all left out of fitting has the shrunk mean of no residuals, 0.
-                agg = agg.join(known.where(F.col(key).isNotNull()).select(GROUP, key).distinct(), [GROUP, key], "full")
+                agg = agg.join(known(key), [GROUP, key], "full")
             mean = lambda v: F.col(f"_s{parents[v]}") / (F.col("_n") + F.lit(float(steps_j[v].lam)))
             effects = [(mean(v) if known is None else F.coalesce(mean(v), F.lit(0.0))).alias(f"_e{j}_{v}") for v in sorted(parents)]
             tables.append(_stored(agg.select(GROUP, key, F.col("_n").alias("n"), *effects), key, len(parents)))
@@ -169,8 +170,7 @@ def fit_chain(train: DataFrame, candidates: list[list[Step]], known: DataFrame |
                 "setting int, curve int, span double, degree int")
             groups = mu.select(GROUP)
             settings = groups.crossJoin(F.broadcast(settings_local))   # folds x settings, both tiny
-            targets = None if known is None else known.where(F.col(key).isNotNull()).select(
-                GROUP, F.col(key).alias("x0")).distinct()
+            targets = None if known is None else known(key).withColumnRenamed(key, "x0")
             fitted = loess(points, settings, [GROUP], targets)
             fitted = checkpoint(fitted)
             invalid_parts.append((j, fitted.groupBy(GROUP, "setting").agg(

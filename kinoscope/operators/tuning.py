@@ -11,6 +11,7 @@ the driver, to build the next stage's grid.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -33,6 +34,14 @@ def training_copies(cv: DataFrame, k: int, drop_null_year: bool = False) -> Data
     return rows.select("user_id", "item_id", "rating", "week_day", "year", F.explode(folds).alias(GROUP))
 
 
+def known_keys(cv: DataFrame, k: int, key: str) -> DataFrame:
+    """(f, key) for every fold f whose training set holds the key, from the folds that each key occurs in."""
+    folds = F.array(*[F.lit(f) for f in range(1, k + 1)])
+    seen = cv.where(F.col(key).isNotNull()).groupBy(key).agg(F.collect_set("fold").alias("in"))
+    trained = F.filter(folds, lambda f: (F.size("in") > 1) | ~F.array_contains("in", f))
+    return seen.select(F.explode(trained).alias(GROUP), key)
+
+
 def scored_rows(cv: DataFrame) -> DataFrame:
     """Covered rows of each fold, scored by the model trained on the other folds."""
     return cv.where("covered").select("user_id", "item_id", "rating", "week_day", "year", F.col("fold").alias(GROUP))
@@ -40,7 +49,7 @@ def scored_rows(cv: DataFrame) -> DataFrame:
 
 def fold_errors(cv: DataFrame, candidates: list[list], k: int, drop_null_year: bool = False) -> DataFrame:
     """Per fold f and candidate k: n_scored and the fold RMSE (null if any prediction is)."""
-    known = training_copies(cv, k) if drop_null_year else None
+    known = partial(known_keys, cv, k) if drop_null_year else None
     fit = models.fit_chain(training_copies(cv, k, drop_null_year), candidates, known)
     return models.errors_by_group(fit, scored_rows(cv))
 

@@ -19,7 +19,8 @@ from kinoscope.session import fresh_dir, reuse
 # Ratings timed before 1995-01-01 00:00 UTC are clock errors.
 EARLIEST_TS = 788918400
 LATE_AFTER_SECONDS = 604800
-BATCHES_PER_GROUP = 32
+#: Delivered lines that are handled in one go. A backlog of more is taken up in several groups of whole batches.
+LINES_PER_GROUP = 100_000_000
 ACCEPTED_COLUMNS = ["line_id", "batch", "user_id", "item_id", "rating", "ts", "arrived_at"]
 
 
@@ -65,11 +66,21 @@ def first_copies(valid: DataFrame, earlier_texts: DataFrame | None) -> DataFrame
     return ranked.withColumn("is_first", (F.col("_copy") == 1) & F.col("_seen").isNull()).drop("_copy", "_seen")
 
 
-def pending_groups(lines: DataFrame, done: set[int], max_batches: int | None, size: int) -> list[list[int]]:
-    """The batches of ``lines`` that are not ``done``, in order, in groups of at most ``size``."""
-    pending = sorted(r["batch"] for r in lines.select("batch").distinct().collect() if r["batch"] not in done)
-    pending = pending[:max_batches]
-    return [pending[i:i + size] for i in range(0, len(pending), size)]
+def pending_groups(lines: DataFrame, done: set[int], max_batches: int | None = None, most_batches: int | None = None,
+                   most_lines: int = LINES_PER_GROUP) -> list[list[int]]:
+    """The batches of ``lines`` that are not ``done``, in order, in groups of at most ``most_batches``.
+
+    A group ends before it would exceed ``most_lines``, unless it is a single batch.
+    """
+    sizes = sorted((batch, n) for batch, n in lines.groupBy("batch").count().collect() if batch not in done)
+    groups, held = [], 0
+    for batch, n in sizes[:max_batches]:
+        if not groups or held + n > most_lines or len(groups[-1]) == most_batches:
+            groups.append([])
+            held = 0
+        groups[-1].append(batch)
+        held += n
+    return groups
 
 
 def write_by_batch(df: DataFrame, path: str) -> None:
@@ -84,7 +95,7 @@ def write_by_batch(df: DataFrame, path: str) -> None:
 
 
 def ingest_rating_batches(spark: SparkSession, raw: DataFrame, out_dir: str, max_batches: int | None = None,
-                          batches_per_group: int = BATCHES_PER_GROUP) -> DataFrame:
+                          batches_per_group: int | None = None) -> DataFrame:
     """Runs the daily job over the pending batches of ``raw`` (in batch order).
 
     Writes accepted rows (``accepted``), rejected lines with their reason

@@ -68,7 +68,8 @@ def regularized_user_effect(spark: SparkSession, folder: str, lam: float = LAMBD
 
 
 def _predict(train: DataFrame, test: DataFrame, steps: list, known: DataFrame | None = None) -> DataFrame:
-    fit = models.fit_chain(train, [steps], known)
+    keys = None if known is None else lambda key: known.where(F.col(key).isNotNull()).select(models.GROUP, key).distinct()
+    fit = models.fit_chain(train, [steps], keys)
     pred = models.predict_chain(fit, test)
     return pred.select("user_id", "item_id", "rating", F.col("pred0").alias("pred"))
 

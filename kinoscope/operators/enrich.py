@@ -17,10 +17,10 @@ def catalogue(movies: DataFrame) -> DataFrame:
     return movies.select("item_id", "title", "genres").dropDuplicates(["item_id"])
 
 
-def enrich_ratings(ratings: DataFrame, movies: DataFrame) -> DataFrame:
-    """Left lookup of title and genres; ratings of uncatalogued items keep nulls."""
+def enrich_ratings(ratings: DataFrame, movies: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Left lookup of title and genres; ratings of uncatalogued items get nulls. Also returns the columns ``keep``."""
     items = catalogue(movies)
-    return lookup_join(ratings, items, "item_id", "left").select(*ENRICHED_COLUMNS)
+    return lookup_join(ratings, items, "item_id", "left").select(*ENRICHED_COLUMNS, *keep)
 
 
 def derive_features(enriched: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from kinoscope.functions.columns import hash_key
 from kinoscope.operators.joins import lookup_join
+from kinoscope.session import checkpoint
 
 KEYS = ("user_id", "item_id")
 QUARTILES = [0.0, 0.25, 0.5, 0.75, 1.0]
@@ -123,28 +124,32 @@ def all_seen(keys: list[str], prefix: str = "_seen_") -> Column:
     return cond
 
 
-def holdout_with_return(enriched: DataFrame, p: float = 0.1, seed: int = 1,
+def _drawn_and_tested(rows: DataFrame, p: float, seed: int, keys: tuple[str, ...]) -> tuple[DataFrame, DataFrame]:
+    """The undrawn rows, and the drawn ones with ``covered``: each of their keys occurs among the undrawn.
+
+    Only drawn rows are looked up. The draw is written first, so that rows are ranked once.
+    """
+    split = checkpoint(stratified_split(rows, p, seed).select(*rows.columns, "drawn"), "draw")
+    undrawn, drawn = split.where(~F.col("drawn")), split.where("drawn")
+    return undrawn, seen_flags(drawn, undrawn, list(keys)).select(*split.columns, all_seen(list(keys)).alias("covered"))
+
+
+def holdout_with_return(ratings: DataFrame, p: float = 0.1, seed: int = 1,
                         keys: tuple[str, ...] = ("item_id", "user_id")) -> DataFrame:
     """Draws a validation share; a drawn row whose item or user is not among the
     undrawn rows returns to 'dev', so no row is lost."""
-    cols = enriched.columns
-    split = stratified_split(enriched, p, seed)
-    undrawn = split.where(~F.col("drawn"))
-    flagged = seen_flags(split, undrawn, list(keys))
-    label = F.when(F.col("drawn") & all_seen(list(keys)), F.lit("validation")).otherwise(F.lit("dev"))
-    return flagged.select(*cols, label.alias("split"), "drawn")
+    undrawn, tested = _drawn_and_tested(ratings, p, seed, keys)
+    side = F.when(F.col("covered"), F.lit("validation")).otherwise(F.lit("dev"))
+    return undrawn.select(*ratings.columns, F.lit("dev").alias("split"), "drawn") \
+        .unionByName(tested.select(*ratings.columns, side.alias("split"), "drawn"))
 
 
 def holdout_with_drop(dev: DataFrame, p: float = 0.2, seed: int = 1994,
                       keys: tuple[str, ...] = ("item_id", "user_id")) -> DataFrame:
     """Splits into 'train' and 'test'; test rows with an unseen key are discarded."""
-    cols = dev.columns
-    split = stratified_split(dev, p, seed)
-    train = split.where(~F.col("drawn"))
-    flagged = seen_flags(split, train, list(keys))
-    kept = flagged.where(~F.col("drawn") | all_seen(list(keys)))
-    label = F.when(F.col("drawn"), F.lit("test")).otherwise(F.lit("train"))
-    return kept.select(*cols, label.alias("split"))
+    train, tested = _drawn_and_tested(dev, p, seed, keys)
+    return train.select(*dev.columns, F.lit("train").alias("split")) \
+        .unionByName(tested.where("covered").select(*dev.columns, F.lit("test").alias("split")))
 
 
 def coverage_filter(test: DataFrame, train: DataFrame, keys: list[str]) -> DataFrame:
@@ -158,25 +163,15 @@ def fold_coverage(rows: DataFrame, keys: list[str], k: int = 5, fold: str = "fol
     """Adds ``name``: every key of the row occurs in some other fold.
 
     Only rows matching ``among`` (default all) count as occurrences. Per key
-    one aggregate counts rows per fold; a key covers fold f when its total
-    exceeds its count in f. The row side joins once per key.
+    one aggregate gathers the folds as the bits of a number; another fold than
+    the row's own must be among them.
     """
     out = rows
-    flags = []
+    covered = F.lit(True)
     reference = rows.where(among) if among is not None else rows
+    bit = F.call_function("shiftleft", F.lit(1), F.col(fold))
     for key in keys:
-        counts = reference.where(F.col(key).isNotNull()).groupBy(key).agg(
-            F.count(F.lit(1)).alias("_total"),
-            *[F.count_if(F.col(fold) == f).alias(f"_in{f}") for f in range(1, k + 1)],
-        )
-        table = counts.select(key, F.array(*[F.col("_total") - F.col(f"_in{f}") for f in range(1, k + 1)])
-                              .alias("_other_" + key))
-        out = lookup_join(out, table, key, "left")
-        flag = "_cov_" + key
-        out = out.withColumn(flag, F.coalesce(F.get(F.col("_other_" + key), F.col(fold) - 1) > 0, F.lit(False))) \
-            .drop("_other_" + key)
-        flags.append(flag)
-    covered = F.lit(True)
-    for flag in flags:
-        covered = covered & F.col(flag)
-    return out.withColumn(name, covered).drop(*flags)
+        held = reference.where(F.col(key).isNotNull()).groupBy(key).agg(F.bit_or(bit).alias("_in_" + key))
+        out = lookup_join(out, held, key, "left")
+        covered = covered & F.coalesce(F.col("_in_" + key).bitwiseAND(F.bitwise_not(bit)) != 0, F.lit(False))
+    return out.select(*rows.columns, covered.alias(name))

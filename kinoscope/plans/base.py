@@ -14,6 +14,7 @@ VALIDATION_SEED = 1
 TEST_SHARE = 0.2
 SPLIT_SEED = 1994
 N_FOLDS = 5
+MODEL_COLUMNS = ["user_id", "item_id", "rating", "week_day", "year"]
 COVERAGE_KEYS = ["item_id", "user_id", "week_day", "year"]
 
 
@@ -25,20 +26,20 @@ def enriched(spark: SparkSession, folder: str) -> DataFrame:
     return enrich.enrich_ratings(clean(spark, folder), tables.movies(spark, folder))
 
 
-def stored_enriched(spark: SparkSession, folder: str) -> DataFrame:
-    """Enriched clean ratings, written once: every later stage reads this table."""
-    return reuse(spark, "enriched", folder, lambda: checkpoint(enriched(spark, folder), "enriched"))
+def draw_holdout(ratings: DataFrame) -> DataFrame:
+    return splits.holdout_with_return(ratings, VALIDATION_SHARE, VALIDATION_SEED)
 
 
 def holdout(spark: SparkSession, folder: str) -> DataFrame:
     """Every enriched rating with split 'dev' or 'validation' and whether it was drawn.
 
     Written as a table: the hold-out feeds several joins of its own and every
-    later stage, so computing it once keeps plans small and work single.
+    later stage, so computing it once keeps plans small and work single. Titles
+    and genres are attached after the draw.
     """
     def build() -> DataFrame:
-        drawn = splits.holdout_with_return(stored_enriched(spark, folder), VALIDATION_SHARE, VALIDATION_SEED)
-        return checkpoint(drawn, "holdout")
+        drawn = draw_holdout(clean(spark, folder))
+        return checkpoint(enrich.enrich_ratings(drawn, tables.movies(spark, folder), keep=("split", "drawn")), "holdout")
 
     return reuse(spark, "holdout", folder, build)
 
@@ -62,6 +63,5 @@ def folds(dev_rows: DataFrame) -> DataFrame:
 def cv_table(dev_rows: DataFrame) -> DataFrame:
     """Narrow, checkpointed CV input: keys, rating, week_day, year, fold and whether the row is
     ``covered``: its item, user, week and year each occur among the other folds."""
-    folded = folds(dev_rows).select(*enrich.ENRICHED_COLUMNS, "fold")
-    narrow = enrich.model_columns(folded, keep=("fold",))
+    narrow = checkpoint(folds(enrich.model_columns(dev_rows)).select(*MODEL_COLUMNS, "fold"), "folds")
     return checkpoint(splits.fold_coverage(narrow, COVERAGE_KEYS, N_FOLDS), "cv_table")

@@ -102,7 +102,7 @@ def preview(spark: SparkSession, folder: str, n: int = 6) -> DataFrame:
 
 
 def holdout_with_drop(spark: SparkSession, folder: str) -> DataFrame:
-    return base.train_test(base.dev(spark, folder)).select("user_id", "item_id", "rating", "ts", "split")
+    return base.train_test(base.dev(spark, folder).select("user_id", "item_id", "rating", "ts"))
 
 
 def stratified_folds(spark: SparkSession, folder: str) -> DataFrame:
@@ -110,16 +110,14 @@ def stratified_folds(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def covered_folds(spark: SparkSession, folder: str) -> DataFrame:
-    folded = base.folds(base.dev(spark, folder)).select(*enrich.ENRICHED_COLUMNS, "fold")
-    narrow = enrich.model_columns(folded, keep=("fold",))
+    narrow = base.folds(enrich.model_columns(base.dev(spark, folder))).select(*base.MODEL_COLUMNS, "fold")
     covered = splits.fold_coverage(narrow, base.COVERAGE_KEYS, base.N_FOLDS)
     return covered.select("user_id", "item_id", "fold", enrich.week_from_days().alias("week"), "year", "covered")
 
 
 def fold_sizes(spark: SparkSession, folder: str) -> DataFrame:
     """Rows per rating stratum and fold, and how many of them a model of the other folds can score."""
-    folded = base.folds(base.dev(spark, folder)).select(*enrich.ENRICHED_COLUMNS, "fold", "stratum")
-    narrow = enrich.model_columns(folded, keep=("fold", "stratum"))
+    narrow = base.folds(enrich.model_columns(base.dev(spark, folder))).select(*base.MODEL_COLUMNS, "fold", "stratum")
     sizes = splits.fold_coverage(narrow, base.COVERAGE_KEYS, base.N_FOLDS).groupBy("stratum").agg(
         *[F.struct(F.lit(f).alias("fold"), F.count_if(F.col("fold") == f).alias("n_rows"),
                    F.count_if((F.col("fold") == f) & F.col("covered")).alias("n_covered")).alias(f"fold{f}")
@@ -157,12 +155,10 @@ def build_dev_validation(spark: SparkSession, folder: str, out_dir: str | None =
     and a report of dropped and returned rows. Returns one summary row per side."""
     out_dir = out_dir or fresh_dir(spark, "dev_validation")
     cleaned = cleaning.clean_ratings(tables.ratings(spark, folder))
-    enriched = enrich.enrich_ratings(cleaned.ratings, tables.movies(spark, folder))
-    split = splits.holdout_with_return(enriched, base.VALIDATION_SHARE, base.VALIDATION_SEED)
-    split.write.partitionBy("split").parquet(f"{out_dir}/split")
-    stored = spark.read.parquet(f"{out_dir}/split")
+    base.draw_holdout(cleaned.ratings).write.parquet(f"{out_dir}/draw")
+    stored = spark.read.parquet(f"{out_dir}/draw")
     for name in ("dev", "validation"):
-        stored.where(F.col("split") == name).select(*enrich.ENRICHED_COLUMNS).write.parquet(f"{out_dir}/{name}")
+        enrich.enrich_ratings(stored.where(F.col("split") == name), tables.movies(spark, folder)).write.parquet(f"{out_dir}/{name}")
     returned = stored.where(F.col("drawn") & (F.col("split") == "dev")).agg(F.count(F.lit(1)).alias("n")) \
         .select(F.lit("returned to dev").alias("reason"), "n")
     cleaned.dropped.unionByName(returned).write.parquet(f"{out_dir}/report")

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kinoscope.llm import (contamination, grading, language, licenses, mixing, personal_data, prefixes, repeats, rules, search,
+from kinoscope.llm import (chat, contamination, grading, language, licenses, mixing, personal_data, prefixes, repeats, rules, search,
                            simhash, token_files)
 from kinoscope.session import checkpoint, fresh_dir
 
@@ -154,6 +154,17 @@ def write_token_ids(spark: SparkSession, folder: str, tokenizer_file: str | None
         "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
 
 
+def describe_transcripts(transcripts: DataFrame) -> DataFrame:
+    """What reads back from formatted conversations: turns, loss text and length per conversation."""
+    read = transcripts.select("conv_id", chat.read_turns(F.col("formatted")).alias("turns"),
+                              chat.read_loss_text(F.col("segments")).alias("loss"),
+                              F.length("formatted").cast("long").alias("formatted_chars"))
+    told = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
+    return read.select("conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(told, 256).alias("turns_sha256"),
+                       F.length("loss").cast("long").alias("loss_chars"), F.sha2("loss", 256).alias("loss_sha256"),
+                       "formatted_chars")
+
+
 def describe_trie(trie: prefixes.Trie) -> DataFrame:
     """Nodes of a prefix trie, each with a digest of the comma-joined ids of the conversations that end there."""
     schema = "end_conv_id long, end_depth int, ends_sha256 string"

@@ -37,6 +37,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from kinoscope.operators.joins import lookup_join, measure
+from kinoscope.session import checkpoint
+
 MAGIC = b"TOKENS01"
 _HEADER = np.dtype([("magic", "S8"), ("part", "<u4"), ("record", "<u4"), ("docs", "<u4"), ("ids", "<u8"), ("blocks", "<u4")])
 _DOC = np.dtype([("known", "u1"), ("id", "<i8"), ("size", "<u8")])
@@ -289,10 +292,11 @@ def read(spark: SparkSession, path: str) -> DataFrame:
     parts = sizes.groupBy("part").agg(F.sum("n").alias("n")).select(
         "part", (F.sum("n").over(Window.orderBy("part")) - F.col("n")).alias("before"))
     inside = Window.partitionBy("part").orderBy("record")
-    starts = sizes.join(parts, "part").select(
-        "part", "record", (F.col("before") + F.sum("n").over(inside) - F.col("n")).alias("before"))
-    return (files.mapInArrow(_documents, "part int, record int, doc_id long, place long, ids binary")
-            .join(starts, ["part", "record"]).select("doc_id", (F.col("before") + F.col("place")).alias("start"), "ids"))
+    starts = checkpoint(sizes.join(parts, "part").select(
+        "part", "record", (F.col("before") + F.sum("n").over(inside) - F.col("n")).alias("before")), "record_starts")
+    docs = files.mapInArrow(_documents, "part int, record int, doc_id long, place long, ids binary")
+    return lookup_join(docs, starts, ["part", "record"], "inner", measure(starts)).select(
+        "doc_id", (F.col("before") + F.col("place")).alias("start"), "ids")
 
 
 def _sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

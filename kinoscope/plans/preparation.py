@@ -14,9 +14,12 @@ from kinoscope.sources import tables
 KEY = ["user_id", "item_id"]
 
 
-def clean_ratings(spark: SparkSession, folder: str) -> DataFrame:
-    """One current, valid rating per (user, item)."""
-    return base.clean(spark, folder)
+def clean_ratings(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """One current, valid rating per (user, item); writes how many rows were dropped for each reason."""
+    out_dir = out_dir or fresh_dir(spark, "clean_ratings")
+    cleaned = cleaning.clean_ratings(tables.ratings(spark, folder))
+    cleaned.dropped.write.parquet(f"{out_dir}/dropped")
+    return cleaned.ratings
 
 
 def cleaning_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from kinoscope.functions import columns as fn
 from kinoscope.operators import enrich
-from kinoscope.plans import tuning
+from kinoscope.plans import preparation, tuning
 from kinoscope.sources import tables
 
 
@@ -51,3 +51,10 @@ def test_final_evaluation_scores_every_prepared_row(spark, small_dir, scratch_di
     row = tuning.final_evaluation(spark, small_dir, out_dir=f"{scratch_dir}/final").first()
     assert row["n_scored"] == row["n_validation"] > 0
     assert 0 < row["rmse"] < 2
+
+
+def test_cleaning_accounts_for_every_row(spark, odd_dir, scratch_dir):
+    kept = preparation.clean_ratings(spark, odd_dir, f"{scratch_dir}/clean").count()
+    dropped = {r.reason: r.n for r in spark.read.parquet(f"{scratch_dir}/clean/dropped").collect()}
+    assert set(dropped) == {"null key", "null ts", "bad rating", "superseded"}
+    assert kept + sum(dropped.values()) == spark.read.parquet(f"{odd_dir}/ratings.parquet").count()

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -39,11 +41,16 @@ def latest_per_pair(valid: DataFrame, order_cols: list[str], keys=("user_id", "i
 
 def clean_ratings(ratings: DataFrame) -> CleanResult:
     """Drops rows with a null key, ts or rating, or a rating off the half stars; keeps
-    the greatest ts per (user, item), the greatest rating on equal ts."""
-    tagged = ratings.select(*RATING_COLUMNS, drop_reason().alias("_reason"))
-    valid = tagged.where(F.col("_reason").isNull()).select(*RATING_COLUMNS)
-    clean = latest_per_pair(valid, ["ts", "rating"]).select(*RATING_COLUMNS)
-    invalid = tagged.where(F.col("_reason").isNotNull()).groupBy(F.col("_reason").alias("reason")).count()
+    the greatest ts per (user, item), the greatest rating on equal ts.
+
+    Two hash aggregates over one shuffle find it; neither sorts.
+    """
+    filled = [F.col(c).isNotNull() for c in ("user_id", "item_id", "ts")]
+    valid = ratings.select(*RATING_COLUMNS).where(reduce(and_, filled, is_half_star("rating")))
+    per_time = valid.repartition("user_id", "item_id").groupBy("user_id", "item_id", "ts").agg(F.max("rating").alias("rating"))
+    clean = per_time.groupBy("user_id", "item_id").agg(F.max_by("rating", "ts").alias("rating"), F.max("ts").alias("ts"))
+    reason = drop_reason()
+    invalid = ratings.where(reason.isNotNull()).groupBy(reason.alias("reason")).count()
     superseded = valid.agg(F.count(F.lit(1)).alias("n_valid"),
                            F.count_distinct("user_id", "item_id").alias("n_kept"))
     superseded = superseded.select(F.lit("superseded").alias("reason"),

@@ -55,11 +55,18 @@ def validate_rating_lines(raw: DataFrame) -> DataFrame:
 
 
 def first_copies(valid: DataFrame, earlier_texts: DataFrame | None) -> DataFrame:
-    """Marks the first (smallest line_id) copy of each text, unless an earlier run kept it."""
+    """Marks the first (smallest line_id) copy of each text, unless an earlier run kept it.
+
+    A text holds its rating time, so copies agree in ``ts``: earlier texts outside the times of ``valid``
+    are not read. The rest are matched where they lie; only those that come again are kept.
+    """
     by_text = Window.partitionBy("text_key").orderBy("line_id")
     ranked = valid.withColumn("_copy", F.row_number().over(by_text))
     if earlier_texts is not None:
-        seen = earlier_texts.select("text_key").distinct().withColumn("_seen", F.lit(True))
+        first, last = valid.agg(F.min("ts"), F.max("ts")).first()
+        again = earlier_texts.where(F.col("ts").between(first, last)).select("text_key") \
+            .join(valid.select("text_key"), "text_key", "left_semi")
+        seen = again.distinct().withColumn("_seen", F.lit(True))
         ranked = ranked.join(seen, "text_key", "left")
     else:
         ranked = ranked.withColumn("_seen", F.lit(None).cast("boolean"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kinoscope.functions import columns as fn
-from kinoscope.operators import enrich, models, smoothing
+from kinoscope.operators import enrich, joint, models, smoothing
 from kinoscope.operators.models import GROUP, Shrink, Smooth
 from kinoscope.plans import base
 from kinoscope.session import checkpoint, reuse
@@ -16,6 +16,7 @@ WEEK_SPAN, WEEK_DEGREE = 0.5, 1
 YEAR_SPAN, YEAR_DEGREE = 0.9, 2
 SERIES_SPAN, SERIES_DEGREE = 0.3, 2
 TREND_POINTS = 80
+LEAST_ERROR = 1e-9   # a smaller standard error is rounding
 
 BASELINES = {
     "mean": [],
@@ -66,10 +67,13 @@ def regularized_user_effect(spark: SparkSession, folder: str, lam: float = LAMBD
     return _effect(train, [Shrink("item_id", lam), Shrink("user_id", lam)], 1, "b_user", "user_id")
 
 
-def _predict(train: DataFrame, test: DataFrame, steps: list, known: DataFrame | None = None) -> DataFrame:
+def _fit(train: DataFrame, steps: list, known: DataFrame | None = None) -> models.ChainFit:
     keys = None if known is None else lambda key: known.where(F.col(key).isNotNull()).select(models.GROUP, key).distinct()
-    fit = models.fit_chain(train, [steps], keys)
-    pred = models.predict_chain(fit, test)
+    return models.fit_chain(train, [steps], keys)
+
+
+def _predict(train: DataFrame, test: DataFrame, steps: list, known: DataFrame | None = None) -> DataFrame:
+    pred = models.predict_chain(_fit(train, steps, known), test)
     return pred.select("user_id", "item_id", "rating", F.col("pred0").alias("pred"))
 
 
@@ -148,6 +152,44 @@ def baseline_comparison(spark: SparkSession, folder: str) -> DataFrame:
         "step", "model", "rmse", (F.col("_base") - F.col("rmse")).alias("gain"))
 
 
+def significance(predicted: DataFrame, names: list[str]) -> DataFrame:
+    """Whether each model of ``names`` predicts better than the one before it, or only by chance.
+
+    ``predicted`` has user_id, rating and one column of predictions per model; only rows that all
+    models predict count. A row's gain is the drop of its squared error. Ratings of one user err
+    alike, so the standard error treats users, not ratings, as independent.
+    """
+    spark, steps = predicted.sparkSession, range(1, len(names))
+    squares = [F.pow(F.col("rating") - F.col(name), 2) for name in names]
+    users = checkpoint(predicted.dropna(subset=names).groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("n"), *[F.sum(squares[k - 1] - squares[k]).alias(f"d{k}") for k in steps]), "user_gains")
+    total = users.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n_rows"), F.count(F.lit(1)).alias("n_users"),
+                      *[(F.sum(f"d{k}") / F.sum("n")).alias(f"gain{k}") for k in steps])
+    spread = users.crossJoin(F.broadcast(total)).agg(                       # total: one row
+        *[F.sqrt(F.sum(F.pow(F.col(f"d{k}") - F.col(f"gain{k}") * F.col("n"), 2))).alias(f"root{k}") for k in steps])
+    wide = total.crossJoin(F.broadcast(spread))
+    rows = wide.select("n_rows", "n_users", F.inline(F.array(*[
+        F.struct(F.lit(k).alias("step"), F.lit(names[k]).alias("model"), F.col(f"gain{k}").alias("gain"),
+                 F.try_divide(f"root{k}", "n_rows").alias("std_error")) for k in steps])))
+    z = F.when(F.col("std_error") >= LEAST_ERROR, F.col("gain") / F.col("std_error"))
+    return rows.select("step", "model", "n_rows", "n_users", "gain", "std_error", z.alias("z"))
+
+
+def gain_significance(spark: SparkSession, folder: str) -> DataFrame:
+    """For each effect added to the model, its gain on the test ratings, the standard error and their ratio."""
+    train, predicted = split_rows(spark, folder)
+    fits = {name: _fit(train, steps) for name, steps in (BASELINES | {"week": week_chain()}).items()}
+    fits["week_year"] = _fit(train.where(F.col("year").isNotNull()), full_chain(), train)
+    for name, fit in fits.items():
+        predicted = models.predict_chain(fit, predicted).withColumnRenamed("pred0", name)
+    return significance(predicted, list(fits))
+
+
+def joint_effects(spark: SparkSession, folder: str, lam: float = LAMBDA) -> DataFrame:
+    """Item and user effects of the development set, fitted together instead of one after the other."""
+    return joint.joint_effects(base.dev(spark, folder).select("user_id", "item_id", "rating"), lam)
+
+
 def week_effect(spark: SparkSession, folder: str) -> DataFrame:
     fit = models.fit_chain(dev_rows(spark, folder), [[Smooth("week_day", WEEK_SPAN, WEEK_DEGREE)]])
     eff = models.effect_values(fit, 0).join(models.smoothed_input(fit, 0), [GROUP, "week_day"])

@@ -120,3 +120,37 @@ def test_recommendation_quality_counts_both_recommenders(spark, small_dir):
         hits = [r.n_hits for r in rows if r.recommender == name]
         assert hits == sorted(hits)
     assert max(r.n_hits for r in rows if r.recommender == "popular") > 0
+
+
+def test_resembling_items_equal_all_sums(spark):
+    liking = [(u, i, ((u * 7 + i * 3) % 11 - 5) / 4) for u in range(12) for i in range(20) if (u + i) % 3]
+    near = [(i, j, ((i * j) % 7 + 1) / 8) for i in range(20) for j in range(24) if i != j and (i + 2 * j) % 5 == 0]
+    catalogue = [i for i in range(24) if i != 4] + [7]
+    expected = {}
+    for u in range(12):
+        own = {i: e for v, i, e in liking if v == u}
+        parts = defaultdict(list)
+        for i, j, s in near:
+            if i in own and j not in own and j in catalogue:
+                parts[j].append((s * own[i], -i))
+        best = sorted((-round(sum(p for p, _ in ps), 6), j) for j, ps in parts.items())
+        for rank, (score, j) in enumerate([b for b in best if b[0] < 0][:5], 1):
+            expected[u, rank] = j, -score, -max(parts[j])[1]
+    found = discovery.resembling_items(
+        spark.createDataFrame(liking, "user_id long, item_id long, e double"),
+        spark.createDataFrame(near, "item_id long, similar_id long, similarity double"),
+        spark.createDataFrame([(i,) for i in catalogue], "item_id long"), 5)
+    assert {(r.user_id, r["rank"]): (r.item_id, r.score, r.because_id) for r in found.collect()} == expected
+
+
+def test_genre_tastes_of_a_small_case(spark):
+    liking = spark.createDataFrame([(1, 1, 1.0), (1, 2, -0.5), (1, 3, 2.0), (2, 4, 1.0), (2, 9, 1.0)], "user_id long, item_id long, e double")
+    catalogue = spark.createDataFrame([(1, "Drama|War|Drama"), (2, "War||drama"), (3, None), (4, "(no genres listed)")], "item_id long, genres string")
+    rows = sorted(map(tuple, discovery.genre_tastes(liking, catalogue, 1.0).collect()))
+    assert rows == [(1, "Drama", 1, 0.5), (1, "War", 2, 0.5 / 3), (1, "drama", 1, -0.25)]
+
+
+def test_recommendations_and_tastes_cover_the_users(spark, odd_dir):
+    recommended = discovery.personal_recommendations(spark, odd_dir)
+    assert recommended.count() > 0 and recommended.groupBy("user_id", "item_id").count().where("count > 1").count() == 0
+    assert discovery.user_genre_tastes(spark, odd_dir).count() > 0

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from kinoscope.operators import models
 from kinoscope.operators.models import GROUP
+from kinoscope.session import checkpoint
 
 
 @dataclass
@@ -54,6 +55,41 @@ def fold_errors(cv: DataFrame, candidates: list[list], k: int, drop_null_year: b
     return models.errors_by_group(fit, scored_rows(cv))
 
 
+def errors_with_item_groups(cv: DataFrame, chain: list, genres: DataFrame, k: int) -> DataFrame:
+    """Fold errors of ``chain`` alone and with effects per genres string and per item popularity added.
+
+    ``genres`` has one row (item_id, genres) per item. An added effect is the mean of what the fitted rows
+    leave after all effects before it. Both depend on the item alone, so the ratings are summed up per fold
+    and item once. Items without genres have genre effect 0. Popularity is the power of two below an item's
+    number of fitted ratings. Returns (f, model, n_scored, rmse), the error null if any prediction is.
+    """
+    train = training_copies(cv, k, drop_null_year=True)
+    fit = models.fit_chain(train, [chain], partial(known_keys, cv, k))
+    items = checkpoint(
+        models.predict_chain(fit, train).groupBy(GROUP, "item_id")
+        .agg(F.count(F.lit(1)).alias("n"), F.sum(F.col("rating") - F.col("pred0")).alias("left")).join(genres, "item_id", "left")
+        .select(GROUP, "item_id", "n", "left", F.nullif("genres", F.lit("")).alias("genres"), F.floor(F.log2("n")).alias("band")), "item_rests")
+
+    def means(rows: DataFrame, key: str, name: str) -> DataFrame:
+        found = rows.where(F.col(key).isNotNull()).groupBy(GROUP, key).agg((F.sum("left") / F.sum("n")).alias(name))
+        return rows.join(found, [GROUP, key], "left").fillna(0.0, [name])
+
+    with_both = means(means(items, "band", "count"), "genres", "genre")
+    after_genre = with_both.withColumn("left", F.col("left") - F.col("n") * F.col("genre"))
+    added = means(after_genre, "band", "rest").select(GROUP, "item_id", F.lit(0.0).alias("final"), "genre", "count",
+                                                      (F.col("genre") + F.col("rest")).alias("genre_count"))
+    scored = models.predict_chain(fit, scored_rows(cv)).join(added, [GROUP, "item_id"], "left")
+    names = ["final", "genre", "count", "genre_count"]
+    errors = scored.groupBy(GROUP).agg(F.count(F.lit(1)).alias("n_scored"), *[
+        F.struct(F.count(name).alias("n"), F.avg(F.pow(F.col("rating") - F.col("pred0") - F.col(name), 2)).alias("square"),
+                 F.count("pred0").alias("n_pred")).alias(name) for name in names])
+    usable = errors.join(fit.invalid.select(GROUP, "_bad"), GROUP, "left")
+    rmse = lambda name: F.when((F.col(f"{name}.n") == F.col("n_scored")) & (F.col(f"{name}.n_pred") == F.col("n_scored"))
+                               & (F.col("_bad") == 0), F.sqrt(f"{name}.square"))
+    return usable.select(GROUP, "n_scored", F.inline(F.array(*[
+        F.struct(F.lit(name).alias("model"), rmse(name).alias("rmse")) for name in names])))
+
+
 def cv_curve(cv: DataFrame, grid: Grid, k: int, drop_null_year: bool = False) -> DataFrame:
     """grid columns + rmse (plain mean of the k fold RMSEs; null if any is) + is_best."""
     errors = fold_errors(cv, grid.candidates, k, drop_null_year)

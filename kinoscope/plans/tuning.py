@@ -192,6 +192,19 @@ def cross_validate(spark: SparkSession, folder: str, lam: float = CV_LAMBDA) ->
         "fold", F.coalesce("n_scored", F.lit(0)).cast("bigint").alias("n_scored"), "rmse", "cv_rmse")
 
 
+def next_effects_study(spark: SparkSession, folder: str) -> DataFrame:
+    """Cross-validated errors of the final model, and of it with genre and rating-count effects added."""
+    study = Study.of(spark, folder)
+    genres = enrich.catalogue(tables.movies(spark, folder)).select("item_id", "genres")
+    chain = modeling.full_chain(study.final_lambda, study.best_week, study.best_year)
+    errors = tuning.errors_with_item_groups(study.cv, chain, genres, base.N_FOLDS).withColumnRenamed(GROUP, "fold")
+    every = spark.createDataFrame([(m, f) for m in ("final", "genre", "count", "genre_count") for f in range(1, base.N_FOLDS + 1)],
+                                  "model string, fold int")
+    per_fold = checkpoint(every.join(errors, ["model", "fold"], "left").fillna(0, ["n_scored"]), "next_effects")
+    cv = per_fold.groupBy("model").agg(F.when(F.count("rmse") == base.N_FOLDS, F.avg("rmse")).alias("cv_rmse"))
+    return per_fold.join(cv, "model").select("model", "fold", "n_scored", "rmse", "cv_rmse")
+
+
 def tune_lambda(spark: SparkSession, folder: str) -> DataFrame:
     return Study.of(spark, folder).lambda_curve
 

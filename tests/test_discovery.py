@@ -89,7 +89,9 @@ def test_a_rating_leaves_its_own_and_earlier_months_alone(spark):
     before, after = run(rows), run(changed)
     assert close(before, monthly(rows, 5.0)) and close(after, monthly(changed, 5.0))
     months = sorted(before)
-    assert all(before[m] == after[m] for m in months[:4]) and before[months[5]] != after[months[5]]
+    # Sums of the same numbers may differ in the last digit, by the order of their parts.
+    same = lambda m: before[m] == pytest.approx(after[m], abs=1e-12)
+    assert all(map(same, months[:4])) and not same(months[5])
     assert backtest.monthly_backtest(spark.createDataFrame([], "user_id long, item_id long, rating double, ts long"), 5.0).count() == 0
 
 

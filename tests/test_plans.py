@@ -43,3 +43,8 @@ def test_no_python_and_no_single_partition(spark, small_dir, job):
 def test_parquet_scan_reads_only_needed_columns(spark, small_dir):
     plan = _plan(profiling.weekly_count(spark, small_dir))
     assert "ReadSchema: struct<user_id:bigint,item_id:bigint,rating:double,ts:bigint>" in plan
+
+
+def test_cleaning_builds_no_hash_table_of_ratings(spark, small_dir):
+    """Hash tables of all pairs took several times the memory of the plain rows, and grew with the table."""
+    assert "HashAggregate" not in _plan(preparation.clean_ratings(spark, small_dir))

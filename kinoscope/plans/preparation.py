@@ -113,14 +113,14 @@ def stratified_folds(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def covered_folds(spark: SparkSession, folder: str) -> DataFrame:
-    narrow = base.folds(enrich.model_columns(base.dev(spark, folder))).select(*base.MODEL_COLUMNS, "fold")
+    narrow = base.folds(base.model_rows(spark, folder)).select(*base.MODEL_COLUMNS, "fold")
     covered = splits.fold_coverage(narrow, base.COVERAGE_KEYS, base.N_FOLDS)
     return covered.select("user_id", "item_id", "fold", enrich.week_from_days().alias("week"), "year", "covered")
 
 
 def fold_sizes(spark: SparkSession, folder: str) -> DataFrame:
     """Rows per rating stratum and fold, and how many of them a model of the other folds can score."""
-    narrow = base.folds(enrich.model_columns(base.dev(spark, folder))).select(*base.MODEL_COLUMNS, "fold", "stratum")
+    narrow = base.folds(base.model_rows(spark, folder)).select(*base.MODEL_COLUMNS, "fold", "stratum")
     sizes = splits.fold_coverage(narrow, base.COVERAGE_KEYS, base.N_FOLDS).groupBy("stratum").agg(
         *[F.struct(F.lit(f).alias("fold"), F.count_if(F.col("fold") == f).alias("n_rows"),
                    F.count_if((F.col("fold") == f) & F.col("covered")).alias("n_covered")).alias(f"fold{f}")

@@ -7,8 +7,8 @@ import io
 
 from pyspark.sql import functions as F
 
-from kinoscope.operators import splits
-from kinoscope.plans import base
+from kinoscope.operators import splits, tuning
+from kinoscope.plans import base, modeling
 
 
 def _plan(df) -> str:
@@ -42,3 +42,14 @@ def test_no_hash_is_shuffled(spark):
 def test_stored_holdout_has_no_texts(spark, small_dir):
     assert not {"title", "genres"} & set(base.split_ratings(spark, small_dir).columns)
     assert {"title", "genres"} <= set(base.holdout(spark, small_dir).columns)
+
+
+def test_candidates_share_one_shuffle_by_user(spark, small_dir):
+    cv = base.cv_table(base.model_rows(spark, small_dir))
+    assert "Exchange" not in _plan(cv.groupBy("user_id").count())
+    lazily = splits.fold_coverage(cv.drop("covered"), base.COVERAGE_KEYS, base.N_FOLDS)
+    assert sorted(cv.collect(), key=str) == sorted(lazily.select(cv.columns).collect(), key=str)
+    chain = [modeling.week_chain(4.0, 0.9, 1)]
+    errors = [{r["f"]: (r["n"], round(r["rmse"], 9)) for r in tuning.fold_errors(cv, chain, base.N_FOLDS, cells=cells).collect()}
+              for cells in (None, tuning.rating_cells(cv))]
+    assert errors[0] == errors[1]

@@ -107,6 +107,14 @@ def test_first_unrated_items_of_an_order(spark):
         (u, rank, i) for u, items in rated.items() for rank, i in enumerate([i for i in expected if i not in items][:3], 1))
 
 
+def test_unrated_items_are_not_shuffled_per_user(spark, capsys):
+    ordered = ranking.positions(spark.range(40).select(F.col("id").alias("item_id")), F.col("item_id"))
+    pairs = spark.range(200).select((F.col("id") % 20).alias("user_id"), (F.col("id") % 7).alias("item_id")).distinct()
+    ranking.first_unrated(pairs.select("user_id").distinct(), pairs, ordered, 3).explain()
+    plan = capsys.readouterr().out
+    assert "Exchange hashpartitioning" not in plan[:plan.index("Generate")]
+
+
 def test_hits_of_a_small_case(spark):
     recommended = spark.createDataFrame([("m", 1, 1, 10), ("m", 1, 2, 11), ("m", 2, 1, 10), ("m", 9, 1, 10)],
                                         "recommender string, user_id long, rank int, item_id long")

@@ -41,3 +41,13 @@ def test_many_passes_find_the_same_errors(spark, cv, monkeypatch):
     finally:
         spark.conf.unset(BROADCAST_BYTES_CONF)
     assert whole == pytest.approx(single, abs=1e-9) and whole == pytest.approx(passes, abs=1e-9)
+
+
+def test_added_item_effects_need_no_stored_predictions_per_user(spark, cv, monkeypatch):
+    cells, written = tuning.rating_cells(cv), []
+    for module in (models, tuning):
+        monkeypatch.setattr(module, "checkpoint", lambda df, name="stage", store=module.checkpoint: written.append(df.columns) or store(df, name))
+    genres = spark.createDataFrame([(i, "Drama" if i % 2 else "") for i in range(1, 13)], "item_id long, genres string")
+    errors = tuning.errors_with_item_groups(cv, modeling.full_chain(5.0, (0.9, 1), (0.9, 1)), genres, 5, cells)
+    assert errors.where("rmse is not null").count() == 20
+    assert written and not any("user_id" in columns for columns in written)

@@ -7,7 +7,7 @@ import io
 
 from pyspark.sql import functions as F
 
-from kinoscope.operators import splits, tuning
+from kinoscope.operators import cleaning, splits, tuning
 from kinoscope.plans import base, modeling
 
 
@@ -53,3 +53,17 @@ def test_candidates_share_one_shuffle_by_user(spark, small_dir):
     errors = [{r["f"]: (r["n"], round(r["rmse"], 9)) for r in tuning.fold_errors(cv, chain, base.N_FOLDS, cells=cells).collect()}
               for cells in (None, tuning.rating_cells(cv))]
     assert errors[0] == errors[1]
+
+
+def test_only_drawn_ratings_are_written_twice(spark, monkeypatch):
+    written = []
+    monkeypatch.setattr(splits, "checkpoint", lambda df, name, store=splits.checkpoint: written.append(stored := store(df, name)) or stored)
+    split = splits.holdout_with_return(_ratings(spark), 0.1, 1)
+    assert split.count() == 20_000 and "Exchange" not in _plan(split.select("user_id", "split"))
+    assert 20_000 < sum(df.count() for df in written) < 23_000
+
+
+def test_clean_ratings_of_a_user_stay_together(spark):
+    rows = _ratings(spark).withColumn("ts", F.lit(1_000_000_000).cast("long"))
+    clean = cleaning.clean_ratings(rows).ratings.select("user_id", F.spark_partition_id().alias("part"))
+    assert clean.distinct().count() == 997

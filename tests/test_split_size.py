@@ -67,3 +67,10 @@ def test_clean_ratings_of_a_user_stay_together(spark):
     rows = _ratings(spark).withColumn("ts", F.lit(1_000_000_000).cast("long"))
     clean = cleaning.clean_ratings(rows).ratings.select("user_id", F.spark_partition_id().alias("part"))
     assert clean.distinct().count() == 997
+
+
+def test_rating_cells_take_one_shuffle(spark, monkeypatch):
+    cv = _ratings(spark).withColumns({"week_day": F.lit(7), "year": F.lit(1990), "fold": F.lit(1)})
+    plans = []
+    monkeypatch.setattr(tuning, "checkpoint_by", lambda df, *_: plans.append(_plan(df)) or df)
+    assert tuning.rating_cells(cv).count() == 20_000 and plans[0].count("Exchange") == 1
